@@ -86,10 +86,12 @@ class TableStore:
         elif name in self.schemas:
             parts = [self.spark.createDataFrame([], self.schemas[name])]
         else:
-            raise KeyError(f"table {name!r} does not exist")
+            parts = []
         for num, kind, path in segs:
             if kind == APPEND and num > start:
                 parts.append(self._read_path(name, path))
+        if not parts:
+            raise KeyError(f"table {name!r} does not exist")
         df = parts[0]
         for extra in parts[1:]:
             df = df.unionByName(extra)
