@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tidepool.plans import silver
 from tidepool.schemas import LANDED, LEDGER, SILVER, SILVER_COLUMNS
 
@@ -73,7 +75,7 @@ def test_silver_load_isolates_bad_payloads(spark):
 
 def test_only_exact_endpoint_and_pending_jobs_load(spark):
     ledger, objects, table = tables(spark)
-    ledger = ledger.withColumn("endpoint", __import__("pyspark.sql.functions", fromlist=["F"]).lit("Events"))
+    ledger = ledger.withColumn("endpoint", F.lit("Events"))
     load = silver.silver_load(ledger, objects, table, NOW)
     assert {r.event_id for r in load.silver.collect()} == {"e1", "e7"}
 
@@ -85,3 +87,19 @@ def test_change_set(spark):
     assert actions == {"e1": "update", "e2": "insert", "e3": "insert"}
     again = {r.action for r in silver.change_set(load.silver, load.winners).collect()}
     assert again == {"unchanged"}
+
+
+def test_fill_rates_count_values_per_source(spark):
+    from tidepool.plans.audits import silver_fill_rates
+    cols = {c: None for c in SILVER_COLUMNS}
+    rows = [("a", {**cols, "event_id": "e1", "event_name": "x"}), ("a", {**cols, "event_id": "e2"}),
+            ("b", {**cols, "event_id": "e3", "event_name": "y"})]
+    from pyspark.sql import types as T
+    schema = T.StructType([*SILVER.fields, T.StructField("source_system", T.StringType())])
+    df = spark.createDataFrame([tuple(r[c] for c in SILVER_COLUMNS) + (s,) for s, r in rows], schema)
+    got = {(r.source_system, r.column_name): (r.events, r.filled, r.share)
+           for r in silver_fill_rates(df).collect()}
+    assert got[("a", "event_name")] == (2, 1, 0.5)
+    assert got[("b", "event_name")] == (1, 1, 1.0)
+    assert got[("a", "locale")] == (2, 0, 0.0)
+    assert len(got) == 2 * len(SILVER_COLUMNS)

@@ -618,3 +618,8 @@ def streaming_silver_upsert(spark, tables_dir, files_per_batch: int | None = Non
     out = session.new_run_dir(spark, "streaming_silver_upsert")
     return silver_stream(spark, _arrivals_stream_source(tables_dir),
                          read(spark, tables_dir, "silver_event_state"), out, files_per_batch)
+
+
+def silver_fill_rates(spark, tables_dir):
+    """How often each silver column has a value, per source, across stored pages."""
+    return _audit("silver_fill_rates")(_job_events(spark, tables_dir, ("source_system",)))

@@ -239,3 +239,15 @@ def scan_json(objects: DataFrame) -> DataFrame:
                     object_keys("_doc").alias("top_keys"),
                     F.size(events_array("_doc")).cast("int").alias("event_count")) \
         .withColumn("event_count", F.when(F.col("event_count") >= 0, F.col("event_count")))
+
+
+def silver_fill_rates(rows: DataFrame) -> DataFrame:
+    """Per source and silver column: events seen, events with a value and the
+    share filled, to spot fields a source stopped sending or sends malformed
+    (a value that fails to parse counts as missing)."""
+    from tidepool.schemas import SILVER_COLUMNS
+    flags = rows.select("source_system", *[F.col(c).isNotNull().cast("int").alias(c) for c in SILVER_COLUMNS])
+    long = flags.unpivot("source_system", list(SILVER_COLUMNS), "column_name", "filled")
+    g = long.groupBy("source_system", "column_name").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("filled").cast("long").alias("filled"))
+    return g.withColumn("share", F.col("filled") / F.col("events"))
