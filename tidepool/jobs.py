@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool import session
+from tidepool.operators.joins import spread_payloads
 from tidepool.plans import pipeline, silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
 from tidepool.store import TableStore, open_tables
@@ -34,7 +35,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     session.prepare(spark)
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     schema = SCHEMAS.get(name)
-    return df.select(*schema.fieldNames()) if schema is not None else df
+    return spread_payloads(df.select(*schema.fieldNames()) if schema is not None else df)
 
 
 def store_for(spark: SparkSession, tables_dir: str, job: str, on_write=None) -> TableStore:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count of a key set that is broadcast (a few hundred MB of ids).
 BROADCAST_ROWS = 2_000_000
@@ -40,3 +41,18 @@ def lookup_checked(small: DataFrame, big: DataFrame, on: str | Sequence[str],
     if n <= max_rows:
         big = big.join(F.broadcast(small.select(*keys)), keys, "left_semi")
     return small.join(big, keys, "left")
+
+
+def spread_payloads(scan: DataFrame) -> DataFrame:
+    """Spread a freshly scanned table of payload bytes over every core when
+    it has fewer partitions than the cluster has cores, as happens with a few
+    large files of big payloads: parsing them is CPU-heavy. A scan that
+    already has enough partitions is left as it is, so nothing moves at
+    scale. Call it on scans only (a plan without exchanges), where counting
+    partitions runs nothing."""
+    if not any(isinstance(f.dataType, T.BinaryType) for f in scan.schema.fields):
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan

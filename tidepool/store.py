@@ -21,6 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidepool.operators.joins import spread_payloads
+
 SNAP, APPEND = "snap", "append"
 
 
@@ -95,7 +97,7 @@ class TableStore:
         df = parts[0]
         for extra in parts[1:]:
             df = df.unionByName(extra)
-        return df
+        return spread_payloads(df)
 
     def _next(self, name: str) -> int:
         p, fs = self._fs(f"{self.root}/{name}")
