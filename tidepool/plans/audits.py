@@ -47,20 +47,72 @@ def event_conflicts(rows: DataFrame) -> DataFrame:
     return g.where(F.size("status_codes") >= 2)
 
 
-def event_status_history(rows: DataFrame) -> DataFrame:
+def event_status_history(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per status change of each event, in page order, with the
-    validity span of each status."""
+    validity span of each status.
+
+    Skew-safe: rows are range-partitioned on (event_id, page order), so an
+    event holding a large share of all rows spreads over several partitions
+    instead of one task. Each (partition, event) piece is walked with window
+    functions; a small summary per piece carries the last status into the
+    next piece, the number of changes before it (for ``seq``) and the first
+    change after it (for ``valid_to``). Pieces of one event number at most
+    the partition count, so those summary windows stay small.
+    """
+    from pyspark.sql import Window
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = rows.select("event_id", "status_code", "batch_id", "created_at", "pos",
+                       F.col("created_at").isNotNull().alias("_nn"))
+    order = [F.col("_nn"), F.col("created_at"), F.col("batch_id"), F.col("pos")]
+    ranged = base.repartitionByRange(n, "event_id", "_nn", "created_at", "batch_id", "pos") \
+        .withColumn("_piece", F.spark_partition_id())
+    piece = Window.partitionBy("_piece", "event_id").orderBy(*order)
+    status = F.struct(F.col("status_code").alias("s"))
+    walked = ranged.withColumn("_prev", F.lag(status).over(piece))
+    # Last status of each piece, handed to the next piece of the same event.
+    pieces = walked.groupBy("event_id", "_piece").agg(
+        F.max_by(status, F.struct(*order)).alias("_last"))
+    by_event = Window.partitionBy("event_id").orderBy("_piece")
+    pieces = pieces.select("event_id", "_piece", F.lag("_last").over(by_event).alias("_before"))
+    j = walked.join(pieces, ["event_id", "_piece"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    kept = j.where(prev.isNull() | ~prev["s"].eqNullSafe(F.col("status_code")))
+    kept = kept.select("event_id", "_piece", "status_code", "batch_id", "created_at", *order[:1], "pos")
+    # Changes per piece: offsets for seq and the first change of the next piece.
+    counts = kept.groupBy("event_id", "_piece").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("created_at", F.struct(*order)).alias("_first_from"))
+    counts = counts.select(
+        "event_id", "_piece",
+        F.coalesce(F.sum("_n").over(by_event.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lead("_first_from").over(by_event).alias("_next_from"),
+        F.lead("_piece").over(by_event).alias("_next_piece"))
+    in_piece = Window.partitionBy("_piece", "event_id").orderBy(*order)
+    k = kept.join(counts, ["event_id", "_piece"])
+    next_in_piece = F.lead(F.struct(F.col("created_at").alias("t"))).over(in_piece)
+    valid_to = F.when(next_in_piece.isNotNull(), next_in_piece["t"]).otherwise(
+        F.when(F.col("_next_piece").isNotNull(), F.col("_next_from")))
+    return k.select(
+        "event_id",
+        (F.col("_offset") + F.row_number().over(in_piece)).cast("int").alias("seq"),
+        "status_code", "batch_id", F.col("created_at").alias("valid_from"),
+        valid_to.alias("valid_to"))
+
+
+def event_status_history_window(rows: DataFrame) -> DataFrame:
+    """The same history with one window per event (simple, but a hot event
+    lands in one task); kept as the plain statement of the rule."""
     from pyspark.sql import Window
     order = [F.col("created_at").asc_nulls_first(), F.col("batch_id").asc(), F.col("pos").asc()]
     w = Window.partitionBy("event_id").orderBy(*order)
     prev = F.lag(F.struct(F.lit(1).alias("x"), F.col("status_code").alias("s"))).over(w)
     changed = prev.isNull() | ~prev["s"].eqNullSafe(F.col("status_code"))
     kept = rows.withColumn("_keep", changed).where("_keep")
-    w2 = Window.partitionBy("event_id").orderBy(*order)
     return kept.select(
-        "event_id", F.row_number().over(w2).cast("int").alias("seq"), "status_code", "batch_id",
-        F.col("created_at").alias("valid_from"),
-        F.lead("created_at").over(w2).alias("valid_to"))
+        "event_id", F.row_number().over(w).cast("int").alias("seq"), "status_code", "batch_id",
+        F.col("created_at").alias("valid_from"), F.lead("created_at").over(w).alias("valid_to"))
 
 
 def approx_distinct_events(rows: DataFrame, rsd: float = 0.005) -> DataFrame:
