@@ -131,3 +131,32 @@ def test_payload_validation_matches_python(spark, request, folder):
         expected[aid] = r
     got = {r.arrival_id: (r.reason, r.events) for r in jobs.payload_validation(spark, tables_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_api_fetch_matches_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    replies = {}
+    for rid, att, status, body, err in con.sql(
+            f"select request_id, attempt, http_status, body, transport_error "
+            f"from '{tables_dir}/fetch_replies.parquet'").fetchall():
+        replies[(rid, att)] = (status, None if body is None else bytes(body), err)
+    expected = {}
+    for (rid,) in con.sql(f"select request_id from '{tables_dir}/fetch_requests.parquet'").fetchall():
+        content, made = None, 3
+        for attempt in (1, 2, 3):
+            status, body, err = replies.get((rid, attempt), (None, None, "no reply"))
+            if err is None and status is not None and 200 <= status < 300:
+                made = attempt
+                try:
+                    content = json.dumps(json.loads(body)).encode()
+                except (ValueError, TypeError):
+                    content = None
+                break
+        waited = sum(2 ** n - 1 for n in range(1, made))
+        expected[rid] = (content, made, waited, content is None)
+    got = {r.request_id: (None if r.content is None else bytes(r.content), r.attempts, r.waited_seconds,
+                          r.error is not None)
+           for r in jobs.api_fetch(spark, tables_dir).collect()}
+    assert got == expected
