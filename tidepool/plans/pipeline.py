@@ -1,10 +1,12 @@
 """The ingest pipeline and admin replays, with their writes in a safe order.
 
-Writes go bronze objects first, then the silver table, then the ledger. The
-ledger is written last and once, so it is the commit point: a run stopped
-after any earlier write is simply run again, finds the same pending work,
-skips objects already stored and merges the same winning rows, and reaches
-the same tables as an uninterrupted run.
+Writes go: new objects, the ledger after bronze, the silver table, the
+ledger after silver. Every ledger write holds final stage states only
+(completed or failed, never processing), ledger ids come from content hashes
+and a winning row replaces its event whole, so a run stopped after any write
+is simply run again: it finds the same pending work, skips objects already
+stored, registers nothing twice and merges the same winners, reaching the
+same tables as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -59,12 +61,10 @@ def ingest_run(store: TableStore, requests: DataFrame, replies: DataFrame, now,
                ingest_date: dt.date) -> DataFrame:
     """Bronze, then one silver load over every pending events payload.
     Returns the silver table afterwards."""
-    bronze = bronze_ingest(store, requests, replies, now, ingest_date, write_ledger=False)
-    ledger = bronze.ledger.persist(StorageLevel.MEMORY_AND_DISK)
-    load = silver_load(ledger, bronze.objects, store.read(SILVER), now)
+    bronze = bronze_ingest(store, requests, replies, now, ingest_date)
+    load = silver_load(bronze.ledger, bronze.objects, store.read(SILVER), now)
     silver = store.replace(SILVER, load.silver)
     store.replace(LEDGER, load.ledger)
-    ledger.unpersist()
     return silver
 
 
