@@ -62,12 +62,13 @@ class TableStore:
                 out.append((int(num), kind, path))
         return sorted(out)
 
-    def _read_path(self, name: str, path: str) -> DataFrame:
+    def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """One scan over one or more folders of the table."""
         reader = self.spark.read
         schema = self.schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(path)
+        df = reader.parquet(*paths)
         if schema is not None:
             df = df.select(*schema.fieldNames())
         return df
@@ -77,21 +78,24 @@ class TableStore:
         return bool(self._segments(name)) or name in self.base
 
     def read(self, name: str) -> DataFrame:
-        """The table as of its newest snapshot plus later appends."""
+        """The table as of its newest snapshot plus later appends.
+
+        All appends after the snapshot are read by a single multi-path scan,
+        so the plan does not grow with the number of segments."""
         segs = self._segments(name)
         snaps = [s for s in segs if s[1] == SNAP]
         start = snaps[-1][0] if snaps else -1
         if snaps:
-            parts = [self._read_path(name, snaps[-1][2])]
+            parts = [self._read_paths(name, [snaps[-1][2]])]
         elif name in self.base:
-            parts = [self._read_path(name, self.base[name])]
+            parts = [self._read_paths(name, [self.base[name]])]
         elif name in self.schemas:
             parts = [self.spark.createDataFrame([], self.schemas[name])]
         else:
             parts = []
-        for num, kind, path in segs:
-            if kind == APPEND and num > start:
-                parts.append(self._read_path(name, path))
+        appends = [path for num, kind, path in segs if kind == APPEND and num > start]
+        if appends:
+            parts.append(self._read_paths(name, appends))
         if not parts:
             raise KeyError(f"table {name!r} does not exist")
         df = parts[0]

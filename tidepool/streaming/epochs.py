@@ -34,11 +34,12 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """Rows written by committed epochs (those below ``before``), with ``epoch``."""
     ids = [e for e in committed_epochs(spark, root) if before is None or e < before]
-    out = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
-    for e in ids:
-        part = spark.read.schema(schema).parquet(f"{root}/epoch={e}").withColumn("epoch", F.lit(e).cast("long"))
-        out = out.unionByName(part)
-    return out
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    if not ids:
+        return spark.createDataFrame([], full)
+    # One scan over every committed epoch folder; the epoch comes from the path.
+    df = spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/epoch={e}" for e in ids])
+    return df.select(*full.fieldNames())
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int, partition_by=()) -> None:
