@@ -234,12 +234,8 @@ def reset_job(spark, tables_dir):
 
 def ledger_init(spark, tables_dir):
     """Create the ledger if absent; an existing ledger is left as it is."""
-    from tidepool.operators.ledger import ledger_init as init
     store = store_for(spark, tables_dir, "ledger_init")
-    existing = store.read(pipeline.LEDGER) if store.exists(pipeline.LEDGER) else None
-    if existing is None:
-        return store.replace(pipeline.LEDGER, init(spark, None))
-    return existing
+    return store.create(pipeline.LEDGER, LEDGER)
 
 
 def ledger_register(spark, tables_dir):
@@ -571,9 +567,7 @@ def write_by_mode(spark, tables_dir, mode: str = "upsert"):
 def create_table(spark, tables_dir):
     """Create the silver table from its column mapping unless it exists."""
     store = store_for(spark, tables_dir, "create_table")
-    if store.exists(pipeline.SILVER):
-        return store.read(pipeline.SILVER)
-    return store.replace(pipeline.SILVER, spark.createDataFrame([], SILVER))
+    return store.create(pipeline.SILVER, SILVER)
 
 
 def csv_payload_load(spark, tables_dir):

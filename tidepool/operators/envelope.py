@@ -145,3 +145,19 @@ def silver_events(payloads: DataFrame, keep: Sequence[str] = ("file_path",),
     with ``keep`` columns and ``pos`` in front."""
     exploded = explode_events(with_document(payloads, content), keep=keep)
     return silver_rows(exploded, keep=(*keep, "pos"))
+
+
+def unnest(df: DataFrame, name: str) -> DataFrame:
+    """Replace struct column ``name`` by its fields, unprefixed and in place;
+    a field whose name is already a column raises ``ValueError``."""
+    fields = df.schema[name].dataType.fieldNames()
+    clash = sorted(set(fields) & (set(df.columns) - {name}))
+    if clash:
+        raise ValueError(f"unnesting {name!r} would duplicate columns: {', '.join(clash)}")
+    cols = []
+    for c in df.columns:
+        if c == name:
+            cols += [F.col(name).getField(f).alias(f) for f in fields]
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)

@@ -142,3 +142,28 @@ def key_paths(texts: pd.Series) -> pd.Series:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def all_keys(texts: pd.Series) -> pd.Series:
     return texts.map(json_keys)
+
+
+# Reader options per file type for payload files on storage.
+FILE_READERS = {
+    "json": {"multiLine": "true"},
+    "csv": {"header": "true", "inferSchema": "false", "escape": '"', "multiLine": "true"},
+    "parquet": {},
+}
+
+
+def read_files(spark, paths, file_type: str, schema=None, json_lines: bool = False) -> DataFrame:
+    """Load payload files by declared type: JSON (each file one document,
+    pretty-printed or not; or one document per line with ``json_lines``),
+    CSV with a header and every column as text, or Parquet with its stored
+    schema. The nested JSON schema is inferred unless given. Any other type
+    raises ``ValueError``."""
+    if file_type not in FILE_READERS:
+        raise ValueError(f"unsupported file type {file_type!r}; expected one of {', '.join(FILE_READERS)}")
+    options = dict(FILE_READERS[file_type])
+    if file_type == "json" and json_lines:
+        options["multiLine"] = "false"
+    reader = spark.read.format(file_type).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(list(paths) if not isinstance(paths, str) else paths)

@@ -125,6 +125,14 @@ class TableStore:
             self.on_write(name, kind)
         return path
 
+    def create(self, name: str, schema: T.StructType) -> DataFrame:
+        """Create the table empty with ``schema`` unless it exists; either way
+        return it. Running it again changes nothing."""
+        if not self.exists(name):
+            self.schemas.setdefault(name, schema)
+            self._write(name, self.spark.createDataFrame([], schema), SNAP)
+        return self.read(name)
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the whole new content of the table; return it re-read."""
         self._write(name, df, SNAP)
