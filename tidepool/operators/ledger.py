@@ -163,13 +163,14 @@ def new_registrations(deliveries: DataFrame, ledger: DataFrame, now, ingest_date
 
     ``deliveries`` are fingerprinted rows with source_system, endpoint,
     file_type and source_url; per new hash the first by ``order`` gives the
-    row. Known hashes are dropped before any byte moves: the anti-join and
-    the per-hash pick work on metadata only.
+    row. The pick and the anti-join work on metadata only.
     """
     meta = deliveries.select("content_hash", "bytes_size", "source_system", "endpoint",
                              "file_type", "source_url", *order)
-    fresh = meta.join(ledger.select("content_hash"), "content_hash", "left_anti")
-    first = pick_per_key(fresh, "content_hash", list(order), last=False)
+    # Pick first, then drop known hashes: the pick aggregates on the map side,
+    # so a page delivered over and over reaches the join as one row.
+    first = pick_per_key(meta, "content_hash", list(order), last=False)
+    first = first.join(ledger.select("content_hash"), "content_hash", "left_anti")
     b = batch_id("source_system", "endpoint", ingest_date, "content_hash", "file_type")
     rows = (first.withColumn("batch_id", b)
             .withColumn("file_path", zone_path("source_system", "endpoint", F.col("batch_id")))

@@ -82,10 +82,10 @@ def bronze_retry(ledger: DataFrame, objects: DataFrame, now,
     c = claimed.join(have, "ingestion_id", "left")
     if deliveries is not None:
         d = fingerprinted(deliveries).select("content_hash", "content", *ARRIVAL_ORDER)
-        d = d.join(c.where(F.col("_stored_before").isNull()).select("content_hash"), "content_hash",
-                   "left_semi")
         d = pick_per_key(d, "content_hash", list(ARRIVAL_ORDER), last=False,
                          columns=["content_hash", "content"])
+        d = d.join(c.where(F.col("_stored_before").isNull()).select("content_hash"), "content_hash",
+                   "left_semi")
         c = c.join(d, "content_hash", "left")
     else:
         c = c.withColumn("content", F.lit(None).cast("binary"))
@@ -146,9 +146,9 @@ def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, n
     fresh = new_registrations(fp, ledger, now, ingest_date, order)
     triage = duplicate_triage(fp.select("content_hash"), ledger)
     storable = content_type_for("file_type").isNotNull() if storable_only else F.lit(True)
-    bytes_by_hash = pick_per_key(fp.join(fresh.select("content_hash"), "content_hash", "left_semi"),
-                                 "content_hash", list(order), last=False,
-                                 columns=["content_hash", "content"])
+    bytes_by_hash = pick_per_key(fp, "content_hash", list(order), last=False,
+                                 columns=["content_hash", "content"]) \
+        .join(fresh.select("content_hash"), "content_hash", "left_semi")
     cand = (fresh.where(storable).join(bytes_by_hash, "content_hash", "inner")
             .select("file_path", "source_system", "endpoint",
                     F.coalesce(content_type_for("file_type"), F.lit(OCTET)).alias("content_type"),

@@ -47,12 +47,13 @@ def new_objects(candidates: DataFrame, objects: DataFrame, now, order: tuple[str
     content_type, content and the ``order`` columns) whose path is not stored
     yet, the first by ``order`` per path, stamped ``landed_at = now``, raw zone.
 
-    The anti-join and the per-path pick both partition on ``file_path``, so
-    the candidates shuffle once.
+    The per-path pick comes first and aggregates on the map side, so many
+    deliveries of one page reach the shuffle as one row per partition; the
+    anti-join then shares the pick's partitioning on ``file_path``.
     """
-    free = candidates.join(objects.select("file_path"), "file_path", "left_anti")
-    chosen = pick_per_key(free, "file_path", list(order), last=False,
-                          columns=["file_path", "source_system", "endpoint", "content_type", "content"])
+    first = pick_per_key(candidates, "file_path", list(order), last=False,
+                         columns=["file_path", "source_system", "endpoint", "content_type", "content"])
+    chosen = first.join(objects.select("file_path"), "file_path", "left_anti")
     return chosen.select(
         "file_path", "source_system", "endpoint", F.lit(RAW).alias("zone"), "content_type",
         "content", F.lit(now).cast("timestamp").alias("landed_at")).select(*LANDED.fieldNames())
