@@ -15,6 +15,7 @@ from tidepool.functions.temporal import floor_seconds, rounded_seconds
 from tidepool.operators.envelope import explode_events, silver_rows, with_document
 from tidepool.operators.joins import join_checked
 from tidepool.schemas import COMPLETED, FAILED, PENDING, PROCESSING
+from tidepool.session import shared_dir
 from tidepool.sources.fetch import MAX_ATTEMPTS, fetch_from_replies
 
 JSON_TYPE = "application/json"
@@ -62,8 +63,12 @@ def event_status_history(rows: DataFrame, partitions: int | None = None) -> Data
     from pyspark.sql import Window
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input before shuffling it; checkpointing
+    # the narrow rows (to the shared checkpoint folder) avoids parsing every
+    # page twice and cuts the lineage.
+    shared_dir(spark)
     base = rows.select("event_id", "status_code", "batch_id", "created_at", "pos",
-                       F.col("created_at").isNotNull().alias("_nn"))
+                       F.col("created_at").isNotNull().alias("_nn")).checkpoint(eager=True)
     order = [F.col("_nn"), F.col("created_at"), F.col("batch_id"), F.col("pos")]
     ranged = base.repartitionByRange(n, "event_id", "_nn", "created_at", "batch_id", "pos") \
         .withColumn("_piece", F.spark_partition_id())
