@@ -160,3 +160,75 @@ def test_api_fetch_matches_python(spark, request, folder):
                           r.error is not None)
            for r in jobs.api_fetch(spark, tables_dir).collect()}
     assert got == expected
+
+
+def expected_ingest_run(tables_dir):
+    """The ingest run in plain Python: retry, fetch, register, triage, silver."""
+    con = duckdb.connect()
+    cols = [c[0] for c in con.sql(f"describe select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
+    ledger = [dict(zip(cols, r)) for r in con.sql(f"select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
+    objects = {p: bytes(c) for p, c in con.sql(
+        f"select file_path, content from '{tables_dir}/landed_objects.parquet'").fetchall()}
+    # Bronze retry: failed events jobs back to pending, claim jobs pending in both stages.
+    for j in ledger:
+        if j["bronze_status"] == "failed" and j["endpoint"] == "events":
+            j["bronze_status"] = "pending"
+        if j["bronze_status"] == "pending" and j["silver_status"] == "pending":
+            j["bronze_status"] = "completed" if j["file_path"] in objects else "failed"
+    # Fetch: first 2xx reply within three attempts, canonical JSON.
+    replies = {}
+    for rid, att, status, body, err in con.sql(
+            f"select request_id, attempt, http_status, body, transport_error "
+            f"from '{tables_dir}/fetch_replies.parquet'").fetchall():
+        replies[(rid, att)] = (status, body, err)
+    pages = []
+    for rid, src, ep, at in con.sql(f"select request_id, source_system, endpoint, requested_at "
+                                    f"from '{tables_dir}/fetch_requests.parquet'").fetchall():
+        for attempt in (1, 2, 3):
+            status, body, err = replies.get((rid, attempt), (None, None, "no reply"))
+            if err is None and status is not None and 200 <= status < 300:
+                try:
+                    pages.append(((at, rid), src, ep, json.dumps(json.loads(bytes(body))).encode()))
+                except ValueError:
+                    pass
+                break
+    import hashlib
+    known = {j["content_hash"]: j for j in ledger}
+    fresh = {}
+    for order, src, ep, content in sorted(pages, key=lambda p: p[0]):
+        h = hashlib.sha256(content).hexdigest()
+        if h in known:
+            if known[h]["silver_status"] == "failed":
+                known[h]["silver_status"] = "pending"
+        elif h not in fresh:
+            fresh[h] = (src, ep, content)
+    now = dt.datetime(2026, 7, 1, tzinfo=UTC)
+    for h, (src, ep, content) in fresh.items():
+        path = f"{src}/{ep}/raw/{src}_{ep}_2026-07-01_{h}.json"
+        objects.setdefault(path, content)
+        ledger.append({"batch_id": f"{src}_{ep}_2026-07-01_{h}.json", "file_path": path, "created_at": now,
+                       "file_type": "json", "endpoint": ep, "bronze_status": "completed",
+                       "silver_status": "pending"})
+    table = {r[0]: r for r in con.sql(f"select * from '{tables_dir}/silver_event_state.parquet'").fetchall()}
+    rows = []
+    for j in ledger:
+        if (j["bronze_status"], j["silver_status"], j["endpoint"], j["file_type"]) != (
+                "completed", "pending", "events", "json") or objects.get(j["file_path"]) is None:
+            continue
+        events = g(parse(objects[j["file_path"]]), "_embedded", "events")
+        if not isinstance(events, list) or any(g(e, "id") is None for e in events):
+            continue
+        created = j["created_at"]
+        for pos, e in enumerate(events):
+            key = (created is not None, created or dt.datetime.min.replace(tzinfo=UTC), j["batch_id"], pos)
+            rows.append((key, silver_row(e)))
+    for _, r in sorted(rows, key=lambda x: x[0]):
+        table[r[0]] = r
+    return list(table.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_run_matches_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = rows_of(jobs.ingest_run(spark, tables_dir).collect())
+    assert got == rows_of(expected_ingest_run(tables_dir))
