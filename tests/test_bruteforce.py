@@ -232,3 +232,81 @@ def test_ingest_run_matches_python(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     got = rows_of(jobs.ingest_run(spark, tables_dir).collect())
     assert got == rows_of(expected_ingest_run(tables_dir))
+
+
+def expected_bronze_ledger(tables_dir):
+    """The ledger after the bronze stage, in plain Python (without ingestion ids)."""
+    import hashlib
+    con = duckdb.connect()
+    cols = [c[0] for c in con.sql(f"describe select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
+    ledger = [dict(zip(cols, r)) for r in con.sql(f"select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
+    objects = {p for (p,) in con.sql(f"select file_path from '{tables_dir}/landed_objects.parquet'").fetchall()}
+    delivered = {hashlib.sha256(bytes(c)).hexdigest() for (c,) in con.sql(
+        f"select content from '{tables_dir}/arrivals.parquet' where content is not null").fetchall()}
+    now = dt.datetime(2026, 7, 1, tzinfo=UTC)
+    for j in ledger:
+        if j["bronze_status"] == "failed" and j["endpoint"] == "events":
+            j.update(bronze_status="pending", error_msg=None, bronze_started_at=None,
+                     bronze_finished_at=None, bronze_run_duration_seconds=None)
+        if j["bronze_status"] == "pending" and j["silver_status"] == "pending":
+            found = j["file_path"] in objects or j["content_hash"] in delivered
+            j.update(bronze_status="completed" if found else "failed", bronze_started_at=now,
+                     bronze_finished_at=now if found else None,
+                     bronze_run_duration_seconds=0 if found else None,
+                     error_msg=None if found else "set")  # any message; compared as "set"
+    replies = {}
+    for rid, att, status, body, err in con.sql(
+            f"select request_id, attempt, http_status, body, transport_error "
+            f"from '{tables_dir}/fetch_replies.parquet'").fetchall():
+        replies[(rid, att)] = (status, body, err)
+    pages = []
+    for rid, src, ep, at in con.sql(f"select request_id, source_system, endpoint, requested_at "
+                                    f"from '{tables_dir}/fetch_requests.parquet'").fetchall():
+        for attempt in (1, 2, 3):
+            status, body, err = replies.get((rid, attempt), (None, None, "no reply"))
+            if err is None and status is not None and 200 <= status < 300:
+                try:
+                    pages.append(((at, rid), src, ep, json.dumps(json.loads(bytes(body))).encode()))
+                except ValueError:
+                    pass
+                break
+    known = {j["content_hash"]: j for j in ledger}
+    seen = set()
+    for _, src, ep, content in sorted(pages, key=lambda p: p[0]):
+        h = hashlib.sha256(content).hexdigest()
+        if h in known:
+            if h not in seen and known[h]["silver_status"] == "failed":
+                known[h].update(silver_status="pending", error_msg=None, silver_started_at=None,
+                                silver_finished_at=None, silver_run_duration_seconds=None)
+            seen.add(h)
+            continue
+        batch = f"{src}_{ep}_2026-07-01_{h}.json"
+        row = {c: None for c in cols}
+        row.update(source_system=src, file_type="json", endpoint=ep, bytes_size=len(content),
+                   source_url=f"https://api.{src}.example.net/v1/listings/{ep}", content_hash=h,
+                   batch_id=batch, file_path=f"{src}/{ep}/raw/{batch}", created_at=now,
+                   bronze_status="completed", silver_status="pending", bronze_started_at=now,
+                   bronze_finished_at=now, bronze_run_duration_seconds=0)
+        known[h] = row
+        ledger.append(row)
+        seen.add(h)
+    out = []
+    for j in known.values():
+        j = dict(j)
+        j.pop("ingestion_id", None)
+        out.append(tuple(j[c] for c in cols if c != "ingestion_id"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_bronze_ingest_matches_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got_rows = jobs.bronze_ingest(spark, tables_dir).drop("ingestion_id").collect()
+    got = []
+    for r in got_rows:
+        d = r.asDict()
+        if d["bronze_status"] == "failed" and d["error_msg"] is not None and d["bronze_started_at"] is not None \
+                and d["bronze_started_at"].astimezone(UTC) == dt.datetime(2026, 7, 1, tzinfo=UTC):
+            d["error_msg"] = "set"
+        got.append(tuple(d.values()))
+    assert rows_of(got) == rows_of(expected_bronze_ledger(tables_dir))
