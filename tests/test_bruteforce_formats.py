@@ -160,3 +160,23 @@ def test_csv_payload_load(spark, request, folder):
             row[cols.index(c)] = v
         table[e] = row
     assert rows_of(jobs.csv_payload_load(spark, tables_dir).collect()) == rows_of(table.values())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payload_size_profile(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    sizes = {}
+    for (src, ep, _aid, n) in con.sql(
+            f"select distinct source_system, endpoint, arrival_id, octet_length(content) "
+            f"from '{tables_dir}/arrivals.parquet' where content is not null").fetchall():
+        sizes.setdefault((src, ep), []).append(n)
+    got = {(r.source_system, r.endpoint): r for r in jobs.payload_size_profile(spark, tables_dir).collect()}
+    assert set(got) == set(sizes)
+    for key, values in sizes.items():
+        values.sort()
+        r = got[key]
+        assert (r.deliveries, r.bytes, r.largest) == (len(values), sum(values), values[-1])
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - q * len(values)) for k in ranks) <= max(1, 0.01 * len(values))

@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool import session
+from tidepool.functions import identity, naming
+from tidepool.operators import envelope, writes
+from tidepool.operators import ledger as ledger_ops
+from tidepool.operators import schema as schema_ops
 from tidepool.operators.joins import spread_payloads
-from tidepool.plans import pipeline, silver as silver_plan
+from tidepool.plans import audits, bronze, drift, loading, pipeline
+from tidepool.plans import silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
+from tidepool.sources import fetch, formats
+from tidepool.sources import objects as object_zone
+from tidepool.streaming import jobs as streams
 from tidepool.store import TableStore, open_tables
 
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -75,10 +83,9 @@ def silver_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the events of every stored page that a job points to into the
     silver table, the latest occurrence of each event winning whole."""
-    from tidepool.operators.writes import merge_last_wins
-    from tidepool.plans.audits import job_events
-    rows = job_events(read(spark, tables_dir, "ingest_ledger"), read(spark, tables_dir, "landed_objects"))
-    table, _ = merge_last_wins(read(spark, tables_dir, "silver_event_state"),
+    rows = audits.job_events(read(spark, tables_dir, "ingest_ledger"),
+                             read(spark, tables_dir, "landed_objects"))
+    table, _ = writes.merge_last_wins(read(spark, tables_dir, "silver_event_state"),
                                rows.where(F.col("event_id").isNotNull()), "event_id",
                                silver_plan.ORDER)
     store = store_for(spark, tables_dir, "upsert_last_wins")
@@ -113,9 +120,8 @@ def silver_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requeue failed events bronze jobs, claim jobs pending in both stages and
     store their bytes again; returns one row per claimed job."""
-    from tidepool.plans.bronze import bronze_retry as retry
     store = store_for(spark, tables_dir, "bronze_retry")
-    r = retry(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS), NOW,
+    r = bronze.bronze_retry(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS), NOW,
               deliveries=read(spark, tables_dir, "arrivals"))
     report = store.replace("claimed_jobs", r.claimed)
     store.append(pipeline.OBJECTS, r.new_objects, partition_by=LANDED_PARTITIONS)
@@ -136,10 +142,9 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrivals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze from the landing feed: register new contents, store storable
     ones raw, triage repeats; returns the ledger afterwards."""
-    from tidepool.plans.bronze import ARRIVAL_ORDER, register_and_land
     store = store_for(spark, tables_dir, "arrivals_ingest")
-    reg = register_and_land(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
-                            read(spark, tables_dir, "arrivals"), NOW, INGEST_DATE, ARRIVAL_ORDER,
+    reg = bronze.register_and_land(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
+                            read(spark, tables_dir, "arrivals"), NOW, INGEST_DATE, bronze.ARRIVAL_ORDER,
                             storable_only=True)
     store.append(pipeline.OBJECTS, reg.new_objects, partition_by=LANDED_PARTITIONS)
     return store.replace(pipeline.LEDGER, reg.ledger)
@@ -148,10 +153,9 @@ def arrivals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For deliveries of registered bytes: requeue failed silver work and say
     whether silver should run; returns the decisions."""
-    from tidepool.operators.ledger import fingerprinted
-    from tidepool.plans.bronze import duplicate_triage as triage
     store = store_for(spark, tables_dir, "duplicate_triage")
-    t = triage(fingerprinted(read(spark, tables_dir, "arrivals")).select("content_hash"),
+    delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals")).select("content_hash")
+    t = bronze.duplicate_triage(delivered,
                store.read(pipeline.LEDGER))
     decisions = store.replace("triage_decisions", t.decisions)
     store.replace(pipeline.LEDGER, t.ledger)
@@ -161,75 +165,66 @@ def duplicate_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ledger transitions and listings ---------------------------------------
 
 def _transition(spark, tables_dir, job, fn) -> DataFrame:
-    from tidepool.operators.ledger import without_flag
     store = store_for(spark, tables_dir, job)
     after = store.replace(f"{pipeline.LEDGER}_changes", fn(store.read(pipeline.LEDGER)))
-    store.replace(pipeline.LEDGER, without_flag(after))
+    store.replace(pipeline.LEDGER, ledger_ops.without_flag(after))
     return after
 
 
 def start_bronze(spark, tables_dir):
     """Claim every pending bronze job: processing, started now."""
-    from tidepool.operators.ledger import start
-    return _transition(spark, tables_dir, "start_bronze", lambda led: start(led, "bronze", NOW))
+    return _transition(spark, tables_dir, "start_bronze", lambda led: ledger_ops.start(led, "bronze", NOW))
 
 
 def complete_bronze(spark, tables_dir):
     """Finish every bronze job in progress with its whole-second duration."""
-    from tidepool.operators.ledger import complete
-    return _transition(spark, tables_dir, "complete_bronze", lambda led: complete(led, "bronze", NOW))
+    return _transition(spark, tables_dir, "complete_bronze",
+                       lambda led: ledger_ops.complete(led, "bronze", NOW))
 
 
 def fail_bronze(spark, tables_dir, message: str = "object store unavailable"):
     """Fail every bronze job in progress with a message."""
-    from tidepool.operators.ledger import fail
-    return _transition(spark, tables_dir, "fail_bronze", lambda led: fail(led, "bronze", message))
+    return _transition(spark, tables_dir, "fail_bronze", lambda led: ledger_ops.fail(led, "bronze", message))
 
 
 def start_silver(spark, tables_dir):
     """Claim every pending silver job: processing, started now."""
-    from tidepool.operators.ledger import start
-    return _transition(spark, tables_dir, "start_silver", lambda led: start(led, "silver", NOW))
+    return _transition(spark, tables_dir, "start_silver", lambda led: ledger_ops.start(led, "silver", NOW))
 
 
 def complete_silver(spark, tables_dir):
     """Finish every silver job in progress with its whole-second duration."""
-    from tidepool.operators.ledger import complete
-    return _transition(spark, tables_dir, "complete_silver", lambda led: complete(led, "silver", NOW))
+    return _transition(spark, tables_dir, "complete_silver",
+                       lambda led: ledger_ops.complete(led, "silver", NOW))
 
 
 def fail_silver(spark, tables_dir, message: str = "bad payload"):
     """Fail every silver job in progress with a message."""
-    from tidepool.operators.ledger import fail
-    return _transition(spark, tables_dir, "fail_silver", lambda led: fail(led, "silver", message))
+    return _transition(spark, tables_dir, "fail_silver", lambda led: ledger_ops.fail(led, "silver", message))
 
 
 def requeue_bronze(spark, tables_dir, endpoint: str = EVENTS):
     """Send failed bronze jobs of an endpoint back to pending."""
-    from tidepool.operators.ledger import requeue_endpoint
     return _transition(spark, tables_dir, "requeue_bronze",
-                       lambda led: requeue_endpoint(led, "bronze", endpoint))
+                       lambda led: ledger_ops.requeue_endpoint(led, "bronze", endpoint))
 
 
 def requeue_silver(spark, tables_dir, endpoint: str = EVENTS):
     """Send failed silver jobs of an endpoint back to pending."""
-    from tidepool.operators.ledger import requeue_endpoint
     return _transition(spark, tables_dir, "requeue_silver",
-                       lambda led: requeue_endpoint(led, "silver", endpoint))
+                       lambda led: ledger_ops.requeue_endpoint(led, "silver", endpoint))
 
 
 def requeue_silver_batch(spark, tables_dir):
     """Send failed silver jobs back to pending for every batch id in the ledger."""
-    from tidepool.operators.ledger import requeue_batches
     return _transition(spark, tables_dir, "requeue_silver_batch",
-                       lambda led: requeue_batches(led, led.select("batch_id")))
+                       lambda led: ledger_ops.requeue_batches(led, led.select("batch_id")))
 
 
 def reset_job(spark, tables_dir):
     """Reset every job with a stage left in processing to pending in both stages."""
-    from tidepool.operators.ledger import reset
     stuck = (F.col("bronze_status") == "processing") | (F.col("silver_status") == "processing")
-    return _transition(spark, tables_dir, "reset_job", lambda led: reset(led, stuck))
+    return _transition(spark, tables_dir, "reset_job", lambda led: ledger_ops.reset(led, stuck))
 
 
 def ledger_init(spark, tables_dir):
@@ -240,12 +235,11 @@ def ledger_init(spark, tables_dir):
 
 def ledger_register(spark, tables_dir):
     """Register each new distinct delivered payload; returns the new rows."""
-    from tidepool.operators.ledger import fingerprinted, new_registrations
-    from tidepool.plans.bronze import ARRIVAL_ORDER
     store = store_for(spark, tables_dir, "ledger_register")
     ledger = store.read(pipeline.LEDGER)
-    rows = new_registrations(fingerprinted(read(spark, tables_dir, "arrivals")), ledger, NOW,
-                             INGEST_DATE, ARRIVAL_ORDER)
+    delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals"))
+    rows = ledger_ops.new_registrations(delivered, ledger, NOW,
+                             INGEST_DATE, bronze.ARRIVAL_ORDER)
     new = store.append(pipeline.LEDGER + "_new", rows)
     store.append(pipeline.LEDGER, new)
     return new
@@ -253,111 +247,95 @@ def ledger_register(spark, tables_dir):
 
 def pending_bronze(spark, tables_dir):
     """Jobs waiting for the bronze stage."""
-    from tidepool.operators.ledger import pending_bronze as pb
-    return pb(read(spark, tables_dir, "ingest_ledger"))
+    return ledger_ops.pending_bronze(read(spark, tables_dir, "ingest_ledger"))
 
 
 def pending_silver(spark, tables_dir):
     """Jobs whose bronze stage completed and whose silver stage waits."""
-    from tidepool.operators.ledger import JOB_COLUMNS, pending_silver as ps
-    return ps(read(spark, tables_dir, "ingest_ledger")).select(*JOB_COLUMNS)
+    return ledger_ops.pending_silver(read(spark, tables_dir, "ingest_ledger")).select(*ledger_ops.JOB_COLUMNS)
 
 
 def failed_silver(spark, tables_dir, endpoint: str = EVENTS):
     """Failed silver jobs of one endpoint with their error messages."""
-    from tidepool.operators.ledger import failed_silver as fs
-    return fs(read(spark, tables_dir, "ingest_ledger"), endpoint)
+    return ledger_ops.failed_silver(read(spark, tables_dir, "ingest_ledger"), endpoint)
 
 
 def job_by_batch(spark, tables_dir):
     """Jobs and both statuses for the batch id of every stored raw object."""
-    from tidepool.functions.identity import last_path_segment
-    from tidepool.operators.ledger import job_by_batch as jb
     objects = read(spark, tables_dir, "landed_objects")
-    ids = objects.where(F.col("zone") == "raw").select(last_path_segment("file_path").alias("batch_id"))
-    return jb(read(spark, tables_dir, "ingest_ledger"), ids)
+    ids = objects.where(F.col("zone") == "raw").select(
+        identity.last_path_segment("file_path").alias("batch_id"))
+    return ledger_ops.job_by_batch(read(spark, tables_dir, "ingest_ledger"), ids)
 
 
 # -- flattening of stored pages --------------------------------------------
 
 def _json_pages(spark, tables_dir):
-    from tidepool.operators.envelope import explode_events, with_document
-    from tidepool.plans.audits import json_objects
-    objects = json_objects(read(spark, tables_dir, "landed_objects"))
-    return explode_events(with_document(objects.select("file_path", "content")), keep=("file_path",))
+    objects = audits.json_objects(read(spark, tables_dir, "landed_objects"))
+    pages = envelope.with_document(objects.select("file_path", "content"))
+    return envelope.explode_events(pages, keep=("file_path",))
 
 
 def explode_envelope(spark, tables_dir):
     """One row per event element of every stored JSON page, with its scalar fields."""
-    from tidepool.operators.envelope import scalar_fields
-    return _json_pages(spark, tables_dir).select("file_path", "pos", *scalar_fields())
+    return _json_pages(spark, tables_dir).select("file_path", "pos", *envelope.scalar_fields())
 
 
 def unnest_struct(spark, tables_dir):
     """The date fields of every event lifted to unprefixed columns, as text."""
-    from tidepool.operators.envelope import date_fields_text
-    return _json_pages(spark, tables_dir).select("file_path", "pos", *date_fields_text())
+    return _json_pages(spark, tables_dir).select("file_path", "pos", *envelope.date_fields_text())
 
 
 def nested_extract(spark, tables_dir):
     """The eight related ids of every event."""
-    from tidepool.operators.envelope import related_ids
-    return _json_pages(spark, tables_dir).select("file_path", "pos", *related_ids())
+    return _json_pages(spark, tables_dir).select("file_path", "pos", *envelope.related_ids())
 
 
 def select_rename(spark, tables_dir):
     """Every event as the 23 silver columns, still as text."""
-    from tidepool.operators.envelope import silver_text_columns
-    return _json_pages(spark, tables_dir).select("file_path", "pos", *silver_text_columns())
+    return _json_pages(spark, tables_dir).select("file_path", "pos", *envelope.silver_text_columns())
 
 
 def parse_temporal(spark, tables_dir):
     """Every event's local date, local time and start instant, strictly parsed."""
-    from tidepool.operators.envelope import temporal_columns
-    return _json_pages(spark, tables_dir).select("file_path", "pos", *temporal_columns())
+    return _json_pages(spark, tables_dir).select("file_path", "pos", *envelope.temporal_columns())
 
 
 def silver_events(spark, tables_dir):
     """Every stored events page as typed silver rows; no filter, no deduplication."""
-    from tidepool.operators.envelope import silver_rows
-    return silver_rows(_json_pages(spark, tables_dir), keep=("file_path", "pos"))
+    return envelope.silver_rows(_json_pages(spark, tables_dir), keep=("file_path", "pos"))
 
 
 def schema_drift(spark, tables_dir):
     """Fields that stored event elements carry beyond the declared event schema."""
-    from tidepool.plans.drift import schema_drift as drift
-    return drift(_json_pages(spark, tables_dir))
+    return drift.schema_drift(_json_pages(spark, tables_dir))
 
 
 def snake_case_columns(spark, tables_dir):
     """Every field name seen in stored pages and CSV headers, with its
     snake_case column name and whether that name collides."""
-    from tidepool.plans.drift import field_names
-    return field_names(read(spark, tables_dir, "landed_objects"))
+    return drift.field_names(read(spark, tables_dir, "landed_objects"))
 
 
 # -- payload sources -------------------------------------------------------
 
 def payload_validation(spark, tables_dir):
     """Why each delivery cannot be flattened, or how many events it holds."""
-    from tidepool.plans.audits import payload_validation as pv
     store = store_for(spark, tables_dir, "payload_validation")
-    result = store.replace("payload_reasons", pv(read(spark, tables_dir, "arrivals")))
+    result = store.replace("payload_reasons", audits.payload_validation(read(spark, tables_dir, "arrivals")))
     store.replace("quarantine", result.where(F.col("reason").isNotNull()))
     return result
 
 
 def scan_json(spark, tables_dir):
     """Per stored JSON object: parses or not, top-level keys, event count."""
-    from tidepool.plans.audits import scan_json as sj
-    return sj(read(spark, tables_dir, "landed_objects"))
+    return audits.scan_json(read(spark, tables_dir, "landed_objects"))
 
 
 def scan_csv(spark, tables_dir):
     """The records of every stored CSV object, every field as text."""
-    from tidepool.sources.formats import scan_csv as sc
     objects = read(spark, tables_dir, "landed_objects").where(F.col("content_type") == "text/csv")
-    return sc(objects)
+    return formats.scan_csv(objects)
 
 
 def scan_parquet(spark, tables_dir):
@@ -368,78 +346,71 @@ def scan_parquet(spark, tables_dir):
 
 def apply_schema(spark, tables_dir):
     """CSV records with snake_case names, typed leniently to the silver schema."""
-    from tidepool.functions.naming import snake_case_columns as snake
-    from tidepool.operators.schema import apply_schema as typed
-    records = snake(scan_csv(spark, tables_dir))
-    return typed(records)
+    records = naming.snake_case_columns(scan_csv(spark, tables_dir))
+    return schema_ops.apply_schema(records)
 
 
 def load_by_type(spark, tables_dir):
     """Each delivery read by its declared type: record count or the error."""
-    from tidepool.plans.loading import load_by_type as lbt
-    return lbt(read(spark, tables_dir, "arrivals"))
+    return loading.load_by_type(read(spark, tables_dir, "arrivals"))
 
 
 def land_raw(spark, tables_dir):
     """Store new delivered bytes raw at their zone path; returns all objects."""
-    from tidepool.sources.objects import land_raw as land
     store = store_for(spark, tables_dir, "land_raw")
-    new = land(read(spark, tables_dir, "arrivals"), store.read(pipeline.OBJECTS), NOW, INGEST_DATE)
+    new = object_zone.land_raw(read(spark, tables_dir, "arrivals"), store.read(pipeline.OBJECTS),
+                               NOW, INGEST_DATE)
     return store.append(pipeline.OBJECTS, new, partition_by=LANDED_PARTITIONS)
 
 
 def list_zone(spark, tables_dir, source_system: str = "tixhub", endpoint: str = EVENTS,
               zone: str = "raw"):
     """Stored objects of one source, endpoint and zone, without bytes."""
-    from tidepool.sources.objects import list_zone as lz
-    return lz(read(spark, tables_dir, "landed_objects"), source_system, endpoint, zone)
+    return object_zone.list_zone(read(spark, tables_dir, "landed_objects"), source_system, endpoint, zone)
 
 
 def read_raw(spark, tables_dir):
     """The stored bytes of every ledger job, marking missing objects."""
-    from tidepool.sources.objects import read_raw as rr
     jobs = read(spark, tables_dir, "ingest_ledger").select("ingestion_id", "file_path")
-    return rr(jobs, read(spark, tables_dir, "landed_objects")).select(
+    return object_zone.read_raw(jobs, read(spark, tables_dir, "landed_objects")).select(
         "ingestion_id", "file_path", "content", "found")
 
 
 def fingerprint(spark, tables_dir):
     """Content hash and byte size of every delivery."""
-    from tidepool.functions.identity import byte_size, content_hash
     a = read(spark, tables_dir, "arrivals")
-    return a.select("arrival_id", content_hash("content").alias("content_hash"),
-                    byte_size("content").alias("bytes_size")).dropDuplicates(["arrival_id"])
+    return a.select("arrival_id", identity.content_hash("content").alias("content_hash"),
+                    identity.byte_size("content").alias("bytes_size")).dropDuplicates(["arrival_id"])
 
 
 def batch_id(spark, tables_dir):
     """Batch id of every delivery with bytes."""
-    from tidepool.functions.identity import batch_id as bid, content_hash
     a = read(spark, tables_dir, "arrivals").where(F.col("content").isNotNull())
-    return a.select("arrival_id", bid("source_system", "endpoint", INGEST_DATE, content_hash("content"),
-                                      "file_type").alias("batch_id")).dropDuplicates(["arrival_id"])
+    b = identity.batch_id("source_system", "endpoint", INGEST_DATE, identity.content_hash("content"),
+                          "file_type")
+    return a.select("arrival_id", b.alias("batch_id")).dropDuplicates(["arrival_id"])
 
 
 def zone_path(spark, tables_dir, clean: bool = False):
     """Raw (or clean) zone path of every delivery with bytes."""
-    from tidepool.functions.identity import batch_id as bid, content_hash, zone_path as zp
     a = read(spark, tables_dir, "arrivals").where(F.col("content").isNotNull())
-    b = bid("source_system", "endpoint", INGEST_DATE, content_hash("content"), "file_type")
-    return a.select("arrival_id", zp("source_system", "endpoint", b, clean).alias("file_path")) \
+    b = identity.batch_id("source_system", "endpoint", INGEST_DATE, identity.content_hash("content"),
+                          "file_type")
+    path = identity.zone_path("source_system", "endpoint", b, clean)
+    return a.select("arrival_id", path.alias("file_path")) \
         .dropDuplicates(["arrival_id"])
 
 
 def api_fetch(spark, tables_dir):
     """Fetch every request with up to three attempts; page bytes or the error."""
-    from tidepool.sources.fetch import fetch_from_replies
     store = store_for(spark, tables_dir, "api_fetch")
-    return store.replace("fetched_pages", fetch_from_replies(read(spark, tables_dir, "fetch_requests"),
+    return store.replace("fetched_pages", fetch.fetch_from_replies(read(spark, tables_dir, "fetch_requests"),
                                                              read(spark, tables_dir, "fetch_replies")))
 
 
 # -- audits and reports ----------------------------------------------------
 
 def _audit(name):
-    from tidepool.plans import audits
     return getattr(audits, name)
 
 
@@ -531,14 +502,12 @@ STAGED_COLUMNS = ("event_name", "event_url", "venue_id", "local_date", "local_ti
 
 def key_check(spark, tables_dir):
     """Staging rows that break the event_id key."""
-    from tidepool.operators.writes import key_check as kc
-    return kc(read(spark, tables_dir, "event_staging"), "event_id", "row_id")
+    return writes.key_check(read(spark, tables_dir, "event_staging"), "event_id", "row_id")
 
 
 def _keyed_write(spark, tables_dir, mode: str) -> DataFrame:
-    from tidepool.operators.writes import write_by_mode as wbm
     store = store_for(spark, tables_dir, f"write_{mode}")
-    result = wbm(store.read(pipeline.SILVER), read(spark, tables_dir, "event_staging"), mode,
+    result = writes.write_by_mode(store.read(pipeline.SILVER), read(spark, tables_dir, "event_staging"), mode,
                  "event_id", STAGED_COLUMNS, ("row_id",))
     store.replace("quarantined_staging", result.quarantined)
     return store.replace(pipeline.SILVER, result.table)
@@ -572,9 +541,8 @@ def create_table(spark, tables_dir):
 
 def csv_payload_load(spark, tables_dir):
     """Upsert the records of pending CSV payloads into the silver table."""
-    from tidepool.plans.loading import csv_payload_load as cpl
     store = store_for(spark, tables_dir, "csv_payload_load")
-    table, ledger = cpl(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
+    table, ledger = loading.csv_payload_load(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
                         store.read(pipeline.SILVER), NOW)
     table = store.replace(pipeline.SILVER, table)
     store.replace(pipeline.LEDGER, ledger)
@@ -590,31 +558,35 @@ def _arrivals_stream_source(tables_dir: str) -> str:
 
 def streaming_register(spark, tables_dir, files_per_batch: int | None = None):
     """Register deliveries continuously, deduplicated by content hash."""
-    from tidepool.streaming.jobs import register_stream
     session.prepare(spark)
     out = session.new_run_dir(spark, "streaming_register")
-    return register_stream(spark, _arrivals_stream_source(tables_dir), read(spark, tables_dir, "ingest_ledger"),
+    return streams.register_stream(spark, _arrivals_stream_source(tables_dir),
+                                   read(spark, tables_dir, "ingest_ledger"),
                            out, NOW, INGEST_DATE, files_per_batch)
 
 
 def streaming_landing(spark, tables_dir, files_per_batch: int | None = None):
     """Land delivered bytes continuously in the raw zone, each path once."""
-    from tidepool.streaming.jobs import landing_stream
     session.prepare(spark)
     out = session.new_run_dir(spark, "streaming_landing")
-    return landing_stream(spark, _arrivals_stream_source(tables_dir), read(spark, tables_dir, "landed_objects"),
+    return streams.landing_stream(spark, _arrivals_stream_source(tables_dir),
+                                  read(spark, tables_dir, "landed_objects"),
                           out, NOW, INGEST_DATE, files_per_batch)
 
 
 def streaming_silver_upsert(spark, tables_dir, files_per_batch: int | None = None):
     """Keep the silver table current from the delivery stream."""
-    from tidepool.streaming.jobs import silver_stream
     session.prepare(spark)
     out = session.new_run_dir(spark, "streaming_silver_upsert")
-    return silver_stream(spark, _arrivals_stream_source(tables_dir),
+    return streams.silver_stream(spark, _arrivals_stream_source(tables_dir),
                          read(spark, tables_dir, "silver_event_state"), out, files_per_batch)
 
 
 def silver_fill_rates(spark, tables_dir):
     """How often each silver column has a value, per source, across stored pages."""
     return _audit("silver_fill_rates")(_job_events(spark, tables_dir, ("source_system",)))
+
+
+def payload_size_profile(spark, tables_dir):
+    """Payload size distribution per source and endpoint."""
+    return audits.payload_size_profile(read(spark, tables_dir, "arrivals"))

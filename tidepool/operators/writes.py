@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.dedup import pick_per_key
+from tidepool.operators.joins import join_checked
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 MODES = (APPEND, UPSERT, REPLACE)
@@ -101,12 +102,18 @@ def write_by_mode(target: DataFrame, staging: DataFrame, mode: str, key: str,
     return writers[mode](target, staging, key, cols, order)
 
 
-def merge_last_wins(target: DataFrame, rows: DataFrame, key: str,
-                    order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def merge_last_wins(target: DataFrame, rows: DataFrame, key: str, order: Sequence[str],
+                    check_size: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per key the last row of ``rows`` by ``order`` replaces the whole target
-    row (nulls included) or is inserted. Returns (new table, winners)."""
+    row (nulls included) or is inserted. Returns (new table, winners).
+
+    With ``check_size`` the winners' keys are counted first and broadcast
+    when within bound, so a small load only scans the target instead of
+    shuffling it; use it when ``rows`` is cheap to evaluate twice (cached)."""
     winners = pick_per_key(rows, key, order, last=True, columns=target.columns)
-    kept = target.join(winners.select(key), key, "left_anti")
+    keys = winners.select(key)
+    kept = (join_checked(target, keys, key, "left_anti") if check_size
+            else target.join(keys, key, "left_anti"))
     return kept.unionByName(winners.select(*target.columns)), winners
 
 

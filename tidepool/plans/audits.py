@@ -308,3 +308,16 @@ def silver_fill_rates(rows: DataFrame) -> DataFrame:
     g = long.groupBy("source_system", "column_name").agg(
         F.count(F.lit(1)).alias("events"), F.sum("filled").cast("long").alias("filled"))
     return g.withColumn("share", F.col("filled") / F.col("events"))
+
+
+def payload_size_profile(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source and endpoint: distinct deliveries with bytes, total and
+    largest size, and approximate median and 95th percentile size. A sudden
+    shift points at truncated pages or error bodies."""
+    d = delivery_digests(arrivals).where(F.col("bytes_size").isNotNull()).dropDuplicates(["arrival_id"])
+    q = F.percentile_approx("bytes_size", [0.5, 0.95], accuracy)
+    g = d.groupBy("source_system", "endpoint").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("bytes_size").cast("long").alias("bytes"),
+        F.max("bytes_size").alias("largest"), q.alias("q"))
+    return g.select("source_system", "endpoint", "deliveries", "bytes", "largest",
+                    F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95"))

@@ -36,9 +36,20 @@ def set_bronze_outcome(ledger: DataFrame, outcomes: DataFrame, now) -> DataFrame
     completed with start and finish now and duration 0 when error is null,
     else failed with start now and the error."""
     o = outcomes.select("ingestion_id", F.lit(True).alias("_hit"), F.col("error").alias("_err"))
+    # A plain join: the outcomes come from hashing deliveries, too costly to
+    # evaluate a second time just to count them.
     df = ledger.join(o, "ingestion_id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    ok, bad = hit & F.col("_err").isNull(), hit & F.col("_err").isNotNull()
+    return _bronze_columns(df, F.coalesce(F.col("_hit"), F.lit(False)), F.col("_err"), now)
+
+
+def bronze_done(rows: DataFrame, error, now) -> DataFrame:
+    """Bronze bookkeeping applied to every row of ``rows``, with ``error``
+    (a column, null when the stage succeeded)."""
+    return _bronze_columns(rows.withColumn("_err", error), F.lit(True), F.col("_err"), now)
+
+
+def _bronze_columns(df: DataFrame, hit, err, now) -> DataFrame:
+    ok, bad = hit & err.isNull(), hit & err.isNotNull()
     sets = {
         "bronze_status": F.when(ok, F.lit(COMPLETED)).when(bad, F.lit(FAILED)),
         "bronze_started_at": F.when(hit, _ts(now)),
@@ -48,7 +59,7 @@ def set_bronze_outcome(ledger: DataFrame, outcomes: DataFrame, now) -> DataFrame
     cols = []
     for c in LEDGER_COLUMNS:
         if c == "error_msg":
-            cols.append(F.when(ok, F.lit(None).cast("string")).when(bad, F.col("_err"))
+            cols.append(F.when(ok, F.lit(None).cast("string")).when(bad, err)
                         .otherwise(F.col(c)).alias(c))
         elif c in sets:
             cols.append(F.when(hit, sets[c]).otherwise(F.col(c)).alias(c))
@@ -154,9 +165,9 @@ def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, n
                     F.coalesce(content_type_for("file_type"), F.lit(OCTET)).alias("content_type"),
                     "content", F.col("ingestion_id").alias("_order")))
     stored = new_objects(cand, objects, now, ("_order",))
-    outcomes = fresh.select("ingestion_id", F.when(~storable, F.concat(
-        F.lit("unsupported file type: "), F.coalesce(F.col("file_type"), F.lit("none")))).alias("error"))
-    fresh_done = set_bronze_outcome(fresh, outcomes, now)
+    error = F.when(~storable, F.concat(F.lit("unsupported file type: "),
+                                       F.coalesce(F.col("file_type"), F.lit("none"))))
+    fresh_done = bronze_done(fresh, error, now)
     return Registration(triage.ledger.unionByName(fresh_done), fresh_done, stored, triage.decisions)
 
 
