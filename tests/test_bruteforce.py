@@ -310,3 +310,25 @@ def test_bronze_ingest_matches_python(spark, request, folder):
             d["error_msg"] = "set"
         got.append(tuple(d.values()))
     assert rows_of(got) == rows_of(expected_bronze_ledger(tables_dir))
+
+
+def test_second_ingest_run_adds_nothing(spark, sf001):
+    from tidepool.plans.pipeline import LEDGER, OBJECTS
+    store = jobs.store_for(spark, sf001, "twice")
+    first = rows_of(jobs.ingest_run(spark, sf001, store=store).collect())
+    ledger = rows_of(store.read(LEDGER).collect())
+    objects = store.read(OBJECTS).count()
+    second = rows_of(jobs.ingest_run(spark, sf001, store=store).collect())
+    assert second == first
+    assert store.read(OBJECTS).count() == objects
+    assert rows_of(store.read(LEDGER).collect()) == ledger
+
+
+def test_triage_starts_the_silver_load(spark, sf001):
+    from tidepool.plans.pipeline import LEDGER
+    store = jobs.store_for(spark, sf001, "triage")
+    decisions = jobs.duplicate_triage(spark, sf001, store=store).collect()
+    after = {r.ingestion_id: r for r in store.read(LEDGER).collect()}
+    loaded = [d for d in decisions if d.run_silver and after[d.ingestion_id].endpoint == "events"]
+    assert loaded
+    assert all(after[d.ingestion_id].silver_status in ("completed", "failed") for d in loaded)

@@ -150,15 +150,20 @@ def arrivals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.replace(pipeline.LEDGER, reg.ledger)
 
 
-def duplicate_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For deliveries of registered bytes: requeue failed silver work and say
-    whether silver should run; returns the decisions."""
-    store = store_for(spark, tables_dir, "duplicate_triage")
+def duplicate_triage(spark: SparkSession, tables_dir: str,
+                     store: TableStore | None = None) -> DataFrame:
+    """For deliveries of registered bytes: requeue failed silver work, and
+    when some job should run silver, load every pending events payload.
+    Returns the decisions, judged on the ledger before any change."""
+    store = store or store_for(spark, tables_dir, "duplicate_triage")
     delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals")).select("content_hash")
-    t = bronze.duplicate_triage(delivered,
-               store.read(pipeline.LEDGER))
+    t = bronze.duplicate_triage(delivered, store.read(pipeline.LEDGER))
     decisions = store.replace("triage_decisions", t.decisions)
-    store.replace(pipeline.LEDGER, t.ledger)
+    ledger = store.replace(pipeline.LEDGER, t.ledger)
+    if decisions.where("run_silver").limit(1).count() > 0:
+        load = silver_plan.silver_load(ledger, store.read(pipeline.OBJECTS), store.read(pipeline.SILVER), NOW)
+        store.replace(pipeline.SILVER, load.silver)
+        store.replace(pipeline.LEDGER, load.ledger)
     return decisions
 
 
@@ -234,12 +239,15 @@ def ledger_init(spark, tables_dir):
 
 
 def ledger_register(spark, tables_dir):
-    """Register each new distinct delivered payload; returns the new rows."""
+    """Register each new distinct delivered payload; returns the new rows.
+    Deliveries of known content are reported with the job that holds it."""
     store = store_for(spark, tables_dir, "ledger_register")
     ledger = store.read(pipeline.LEDGER)
     delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals"))
-    rows = ledger_ops.new_registrations(delivered, ledger, NOW,
-                             INGEST_DATE, bronze.ARRIVAL_ORDER)
+    store.replace("duplicate_deliveries", delivered.select("arrival_id", "content_hash")
+                  .join(ledger.select("content_hash", "ingestion_id"), "content_hash", "inner")
+                  .dropDuplicates(["arrival_id"]))
+    rows = ledger_ops.new_registrations(delivered, ledger, NOW, INGEST_DATE, bronze.ARRIVAL_ORDER)
     new = store.append(pipeline.LEDGER + "_new", rows)
     store.append(pipeline.LEDGER, new)
     return new
