@@ -71,6 +71,7 @@ def silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    store.read(pipeline.SILVER), NOW)
     table = store.replace(pipeline.SILVER, load.silver)
     store.replace(pipeline.LEDGER, load.ledger)
+    load.release()
     return table
 
 
@@ -114,7 +115,10 @@ def silver_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, objects = read(spark, tables_dir, "ingest_ledger"), read(spark, tables_dir, "landed_objects")
     silver = read(spark, tables_dir, "silver_event_state")
     load = silver_plan.silver_load(ledger, objects, silver, NOW)
-    return silver_plan.change_set(silver, load.winners)
+    store = store_for(spark, tables_dir, "silver_change_set")
+    changes = store.replace("silver_changes", silver_plan.change_set(silver, load.winners))
+    load.release()
+    return changes
 
 
 def bronze_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,6 +168,7 @@ def duplicate_triage(spark: SparkSession, tables_dir: str,
         load = silver_plan.silver_load(ledger, store.read(pipeline.OBJECTS), store.read(pipeline.SILVER), NOW)
         store.replace(pipeline.SILVER, load.silver)
         store.replace(pipeline.LEDGER, load.ledger)
+        load.release()
     return decisions
 
 

@@ -65,6 +65,7 @@ def ingest_run(store: TableStore, requests: DataFrame, replies: DataFrame, now,
     load = silver_load(bronze.ledger, bronze.objects, store.read(SILVER), now)
     silver = store.replace(SILVER, load.silver)
     store.replace(LEDGER, load.ledger)
+    load.release()
     return silver
 
 
@@ -97,5 +98,6 @@ def silver_replay(store: TableStore, now, batch_id: str | None = None,
                        DEFAULT_ENDPOINT if endpoint is None else endpoint)
     silver = store.replace(SILVER, load.silver)
     new_ledger = store.replace(LEDGER, load.ledger)
+    load.release()
     after.unpersist()
     return Replay(requeued, silver, new_ledger)

@@ -60,6 +60,11 @@ class SilverLoad(NamedTuple):
     ledger: DataFrame      # the ledger afterwards
     outcomes: DataFrame    # ingestion_id, reason (null when loaded)
     winners: DataFrame     # the rows that replaced or joined the table
+    staged: DataFrame      # typed rows of every pending payload, cached
+
+    def release(self) -> None:
+        """Drop the cached rows once the results are written."""
+        self.staged.unpersist()
 
 
 def good_rows(exploded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -91,18 +96,19 @@ def silver_load(ledger: DataFrame, objects: DataFrame, silver: DataFrame, now,
                 endpoint: str = DEFAULT_ENDPOINT) -> SilverLoad:
     """Load every pending ``endpoint`` payload into ``silver``.
 
-    The parsed and exploded payloads are persisted once and feed both the
-    table merge and the ledger outcome; nothing is parsed twice.
+    Each payload is parsed once into typed rows (plus one row per payload
+    without events), which are cached and feed both the table merge and the
+    ledger outcome. Call ``release()`` on the result after writing it.
     """
     payloads = silver_inputs(ledger, objects, endpoint, extra=("created_at", "file_type"))
     exploded = exploded_with_reason(classify(payloads), keep=JOB_META)
-    exploded = exploded.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = good_rows(exploded, keep=JOB_META)
-    table, winners = merge_last_wins(silver.select(*SILVER_COLUMNS),
-                                     rows.where(F.col(SILVER_KEY).isNotNull()), SILVER_KEY, ORDER,
+    staged = silver_rows(exploded, keep=(*JOB_META, "reason", "pos")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = staged.where(F.col("reason").isNull() & F.col("pos").isNotNull()
+                        & F.col(SILVER_KEY).isNotNull())
+    table, winners = merge_last_wins(silver.select(*SILVER_COLUMNS), rows, SILVER_KEY, ORDER,
                                      check_size=True)
-    outcomes = exploded.groupBy("ingestion_id").agg(F.max("reason").alias("reason"))
-    return SilverLoad(table, apply_outcomes(ledger, outcomes, now), outcomes, winners)
+    outcomes = staged.groupBy("ingestion_id").agg(F.max("reason").alias("reason"))
+    return SilverLoad(table, apply_outcomes(ledger, outcomes, now), outcomes, winners, staged)
 
 
 def silver_rebuild(ledger: DataFrame, objects: DataFrame, endpoint: str = DEFAULT_ENDPOINT):
