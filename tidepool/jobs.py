@@ -175,8 +175,11 @@ def duplicate_triage(spark: SparkSession, tables_dir: str,
 # -- ledger transitions and listings ---------------------------------------
 
 def _transition(spark, tables_dir, job, fn) -> DataFrame:
+    """Apply a ledger transition, save the changed jobs and the new ledger,
+    and return the ledger with its ``changed`` flag."""
     store = store_for(spark, tables_dir, job)
     after = store.replace(f"{pipeline.LEDGER}_changes", fn(store.read(pipeline.LEDGER)))
+    store.replace("changed_jobs", ledger_ops.changed_jobs(after))
     store.replace(pipeline.LEDGER, ledger_ops.without_flag(after))
     return after
 

@@ -22,7 +22,6 @@ from tidepool.operators.joins import join_checked
 from tidepool.schemas import COMPLETED, FAILED, LEDGER, LEDGER_COLUMNS, PENDING, PROCESSING
 
 JOB_COLUMNS = ("ingestion_id", "batch_id", "file_path", "endpoint")
-STAGES = ("bronze", "silver")
 
 Requested = Column | DataFrame | None
 

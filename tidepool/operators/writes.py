@@ -116,6 +116,3 @@ def merge_last_wins(target: DataFrame, rows: DataFrame, key: str, order: Sequenc
             else target.join(keys, key, "left_anti"))
     return kept.unionByName(winners.select(*target.columns)), winners
 
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

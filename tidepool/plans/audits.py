@@ -6,20 +6,19 @@ where they are read and move only metadata through shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.identity import byte_size, content_hash
-from tidepool.functions.payload import events_array, json_document, payload_reason
+from tidepool.functions.payload import events_array, json_document, object_keys, payload_reason
 from tidepool.functions.temporal import floor_seconds, rounded_seconds
 from tidepool.operators.envelope import explode_events, silver_rows, with_document
 from tidepool.operators.joins import join_checked
-from tidepool.schemas import COMPLETED, FAILED, PENDING, PROCESSING
+from tidepool.schemas import COMPLETED, FAILED, PENDING, PROCESSING, SILVER_COLUMNS
 from tidepool.session import shared_dir
 from tidepool.sources.fetch import MAX_ATTEMPTS, fetch_from_replies
 
 JSON_TYPE = "application/json"
-STATUS_ORDER = ("created_at", "batch_id", "pos")
 
 # Whitespace removed from both ends of an error line (Unicode spaces included).
 _SPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
@@ -60,7 +59,6 @@ def event_status_history(rows: DataFrame, partitions: int | None = None) -> Data
     change after it (for ``valid_to``). Pieces of one event number at most
     the partition count, so those summary windows stay small.
     """
-    from pyspark.sql import Window
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input before shuffling it; checkpointing
@@ -109,7 +107,6 @@ def event_status_history(rows: DataFrame, partitions: int | None = None) -> Data
 def event_status_history_window(rows: DataFrame) -> DataFrame:
     """The same history with one window per event (simple, but a hot event
     lands in one task); kept as the plain statement of the rule."""
-    from pyspark.sql import Window
     order = [F.col("created_at").asc_nulls_first(), F.col("batch_id").asc(), F.col("pos").asc()]
     w = Window.partitionBy("event_id").orderBy(*order)
     prev = F.lag(F.struct(F.lit(1).alias("x"), F.col("status_code").alias("s"))).over(w)
@@ -290,7 +287,6 @@ def payload_validation(arrivals: DataFrame) -> DataFrame:
 def scan_json(objects: DataFrame) -> DataFrame:
     """Per stored JSON object: whether it parses, its sorted top-level keys
     and its event count."""
-    from tidepool.functions.payload import object_keys
     o = json_objects(objects).select("file_path", json_document("content").alias("_doc"))
     return o.select("file_path", F.col("_doc").isNotNull().alias("parse_ok"),
                     object_keys("_doc").alias("top_keys"),
@@ -302,7 +298,6 @@ def silver_fill_rates(rows: DataFrame) -> DataFrame:
     """Per source and silver column: events seen, events with a value and the
     share filled, to spot fields a source stopped sending or sends malformed
     (a value that fails to parse counts as missing)."""
-    from tidepool.schemas import SILVER_COLUMNS
     flags = rows.select("source_system", *[F.col(c).isNotNull().cast("int").alias(c) for c in SILVER_COLUMNS])
     long = flags.unpivot("source_system", list(SILVER_COLUMNS), "column_name", "filled")
     g = long.groupBy("source_system", "column_name").agg(

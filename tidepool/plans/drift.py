@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions.naming import snake_case_col
 from tidepool.functions.payload import json_document
 from tidepool.operators.envelope import EVENT
-from tidepool.sources.formats import all_keys, key_paths, scan_csv
+from tidepool.sources.formats import all_keys, csv_records, key_paths
 
 # Leaves of the declared event schema; '[]' marks the elements of a list.
 DECLARED_LEAVES = (
@@ -58,27 +62,23 @@ def field_names(objects: DataFrame) -> DataFrame:
         "name", "snake", ((F.col("_n") > 1) | (F.col("snake") == "")).alias("collides"))
 
 
+HEADER_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
+
+
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for raw in pdf["content"]:
+            if raw is None:
+                continue
+            try:
+                header, _ = csv_records(bytes(raw).decode("utf-8"))
+            except (UnicodeDecodeError, ValueError):
+                continue
+            out.extend(header)
+        yield pd.DataFrame({"name": out}, dtype=object)
+
+
 def scan_csv_headers(csv_objects: DataFrame) -> DataFrame:
-    """Header names of CSV objects."""
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    from tidepool.sources.formats import csv_records
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for raw in pdf["content"]:
-                if raw is None:
-                    continue
-                try:
-                    header, _ = csv_records(bytes(raw).decode("utf-8"))
-                except (UnicodeDecodeError, ValueError):
-                    continue
-                out.extend(header)
-            yield pd.DataFrame({"name": out}, dtype=object)
-    schema = T.StructType([T.StructField("name", T.StringType())])
-    return csv_objects.select("content").mapInPandas(run, schema)
-
-
-__all__ = ["schema_drift", "field_names", "declared_paths", "scan_csv"]
+    """Header names of CSV objects, one row per name and object."""
+    return csv_objects.select("content").mapInPandas(_headers, HEADER_SCHEMA)

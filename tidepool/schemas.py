@@ -23,9 +23,6 @@ LEDGER = _schema([
     ("silver_run_duration_seconds", L), ("error_msg", S),
 ])
 LEDGER_COLUMNS = LEDGER.fieldNames()
-LEDGER_KEY = "ingestion_id"
-# Columns the ledger keeps unique besides its key.
-LEDGER_UNIQUE = ("content_hash", "batch_id")
 
 # Stage statuses a ledger row moves through.
 PENDING, PROCESSING, COMPLETED, FAILED = "pending", "processing", "completed", "failed"
