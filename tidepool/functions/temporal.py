@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
 _TIME = r"^([01]\d|2[0-3]):([0-5]\d)(:([0-5]\d))?$"
+# A valid time with ":00" appended: keep the first HH:mm:ss, drop the padding.
+_TIME_PADDED = r"^(\d{2}:\d{2}:\d{2}).*$"
 _INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 
 
@@ -26,10 +28,7 @@ def parse_local_date(text) -> Column:
 def parse_local_time(text) -> Column:
     """``HH:mm`` or ``HH:mm:ss`` on a 24-hour clock, as ``HH:mm:ss``; else null."""
     t = _c(text)
-    seconds = F.regexp_extract(t, _TIME, 4)
-    return F.when(t.rlike(_TIME), F.concat(
-        F.regexp_extract(t, _TIME, 1), F.lit(":"), F.regexp_extract(t, _TIME, 2), F.lit(":"),
-        F.when(seconds == "", F.lit("00")).otherwise(seconds)))
+    return F.when(t.rlike(_TIME), F.regexp_replace(F.concat(t, F.lit(":00")), _TIME_PADDED, "$1"))
 
 
 def parse_instant(text) -> Column:
