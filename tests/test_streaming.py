@@ -61,3 +61,23 @@ def test_silver_stream_matches_batch_merge(spark, odd, feed, tmp_path):
     one_batch = sj.silver_stream(spark, source, table, str(tmp_path / "single"))
     assert rows_of(resumed.collect()) == rows_of(one_batch.collect())
     assert resumed.count() == resumed.select("event_id").distinct().count()
+
+
+def test_epochs_are_written_once_and_partial_attempts_ignored(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidepool.streaming.epochs import committed_epochs, read_epochs, write_epoch
+    root = str(tmp_path / "out")
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    write_epoch(spark.createDataFrame([(1,)], schema), root, 0)
+    write_epoch(spark.createDataFrame([(99,)], schema), root, 0)  # a replay: nothing written
+    # An attempt cut short: data files but no commit marker.
+    spark.createDataFrame([(7,)], schema).write.parquet(str(tmp_path / "cut"))
+    partial = tmp_path / "out" / "epoch=1" / "attempt=zzz"
+    partial.mkdir(parents=True)
+    for f in (tmp_path / "cut").glob("*.parquet"):
+        (partial / f.name).write_bytes(f.read_bytes())
+    assert sorted(committed_epochs(spark, root)) == [0]
+    assert [tuple(r) for r in read_epochs(spark, root, schema).collect()] == [(1, 0)]
+    write_epoch(spark.createDataFrame([(2,)], schema), root, 1)
+    assert sorted(tuple(r) for r in read_epochs(spark, root, schema).collect()) == [(1, 0), (2, 1)]

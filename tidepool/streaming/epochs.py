@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,39 +16,56 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epoch ids with a committed folder ``epoch=N`` under ``root``."""
+def committed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
+    """Epoch id to the folder of its committed attempt, under ``root``.
+
+    Each attempt at an epoch writes ``epoch=N/attempt=<id>``; an attempt is
+    committed once its ``_SUCCESS`` marker exists. A replayed epoch computes
+    the same rows, so when several attempts committed any one of them holds
+    the epoch's output; the first by name is taken."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("epoch=") and name[6:].isdigit():
-            marker, _ = _fs(spark, f"{st.getPath().toString()}/_SUCCESS")
+        if not (name.startswith("epoch=") and name[6:].isdigit()):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                          if a.getPath().getName().startswith("attempt="))
+        for path in attempts:
+            marker, _ = _fs(spark, f"{path}/_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[6:]))
-    return sorted(out)
+                out[int(name[6:])] = path
+                break
+    return out
 
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """Rows written by committed epochs (those below ``before``), with ``epoch``."""
-    ids = [e for e in committed_epochs(spark, root) if before is None or e < before]
+    done = committed_epochs(spark, root)
+    paths = [path for e, path in sorted(done.items()) if before is None or e < before]
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    if not ids:
+    if not paths:
         return spark.createDataFrame([], full)
-    # One scan over every committed epoch folder; the epoch comes from the path.
-    df = spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/epoch={e}" for e in ids])
+    # One scan over every committed attempt; the epoch comes from the path.
+    read_schema = T.StructType([*full.fields, T.StructField("attempt", T.StringType())])
+    df = spark.read.schema(read_schema).option("basePath", root).parquet(*paths)
     return df.select(*full.fieldNames())
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int, partition_by=()) -> None:
-    """Write one epoch's rows, replacing a partial or replayed earlier attempt."""
-    w = df.write.mode("overwrite")
+    """Write one epoch's rows once. A replay of an epoch that already
+    committed writes nothing; an attempt cut short leaves its folder without
+    a marker and the next attempt writes beside it. Nothing is overwritten."""
+    spark = df.sparkSession
+    if epoch in committed_epochs(spark, root):
+        return
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{root}/epoch={epoch}")
+    w.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
