@@ -144,3 +144,28 @@ def api_url(source_system, endpoint) -> Column:
         return F.col(x) if isinstance(x, str) else x
     return F.concat(F.lit("https://api."), c(source_system), F.lit(".example.net/v1/listings/"),
                     c(endpoint))
+
+
+def http_transport(api_key: str | None = None, key_param: str = "apikey",
+                   timeout_seconds: float = 30.0) -> Transport:
+    """A transport over the standard library's HTTP client for ``fetch_live``.
+
+    The key is sent as a query parameter and never appears in a returned
+    error: transport errors are reported by exception type only."""
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    def call(url: str, params: dict) -> tuple[int | None, bytes | None, str | None]:
+        query = dict(params)
+        if api_key is not None:
+            query[key_param] = api_key
+        full = f"{url}?{urllib.parse.urlencode(query)}" if query else url
+        try:
+            with urllib.request.urlopen(full, timeout=timeout_seconds) as resp:
+                return resp.status, resp.read(), None
+        except urllib.error.HTTPError as exc:
+            return exc.code, exc.read(), None
+        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+            return None, None, type(exc).__name__
+    return call
