@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,10 +149,12 @@ def arrivals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ones raw, triage repeats; returns the ledger afterwards."""
     store = store_for(spark, tables_dir, "arrivals_ingest")
     reg = bronze.register_and_land(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
-                            read(spark, tables_dir, "arrivals"), NOW, INGEST_DATE, bronze.ARRIVAL_ORDER,
-                            storable_only=True)
+                                   read(spark, tables_dir, "arrivals"), NOW, INGEST_DATE,
+                                   bronze.ARRIVAL_ORDER, storable_only=True)
     store.append(pipeline.OBJECTS, reg.new_objects, partition_by=LANDED_PARTITIONS)
-    return store.replace(pipeline.LEDGER, reg.ledger)
+    ledger = store.replace(pipeline.LEDGER, reg.ledger)
+    reg.release()
+    return ledger
 
 
 def duplicate_triage(spark: SparkSession, tables_dir: str,
@@ -251,13 +254,16 @@ def ledger_register(spark, tables_dir):
     Deliveries of known content are reported with the job that holds it."""
     store = store_for(spark, tables_dir, "ledger_register")
     ledger = store.read(pipeline.LEDGER)
-    delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals"))
+    # Hash the bytes once; both the report and the registration use the digests.
+    delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals")).drop("content") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     store.replace("duplicate_deliveries", delivered.select("arrival_id", "content_hash")
                   .join(ledger.select("content_hash", "ingestion_id"), "content_hash", "inner")
                   .dropDuplicates(["arrival_id"]))
     rows = ledger_ops.new_registrations(delivered, ledger, NOW, INGEST_DATE, bronze.ARRIVAL_ORDER)
     new = store.append(pipeline.LEDGER + "_new", rows)
     store.append(pipeline.LEDGER, new)
+    delivered.unpersist()
     return new
 
 

@@ -165,11 +165,24 @@ def new_registrations(deliveries: DataFrame, ledger: DataFrame, now, ingest_date
     file_type and source_url; per new hash the first by ``order`` gives the
     row. The pick and the anti-join work on metadata only.
     """
-    meta = deliveries.select("content_hash", "bytes_size", "source_system", "endpoint",
-                             "file_type", "source_url", *order)
     # Pick first, then drop known hashes: the pick aggregates on the map side,
     # so a page delivered over and over reaches the join as one row.
-    first = pick_per_key(meta, "content_hash", list(order), last=False)
+    return registration_rows(first_deliveries(deliveries, order), ledger, now, ingest_date)
+
+
+DELIVERY_META = ("content_hash", "bytes_size", "source_system", "endpoint", "file_type", "source_url")
+
+
+def first_deliveries(deliveries: DataFrame, order: tuple[str, ...],
+                     with_content: bool = False) -> DataFrame:
+    """The first fingerprinted delivery per content hash by ``order``:
+    metadata, the order columns and, with ``with_content``, the bytes."""
+    cols = [*DELIVERY_META, *order, *(["content"] if with_content else [])]
+    return pick_per_key(deliveries.select(*cols), "content_hash", list(order), last=False)
+
+
+def registration_rows(first: DataFrame, ledger: DataFrame, now, ingest_date: dt.date) -> DataFrame:
+    """Ledger rows for the first deliveries whose hash the ledger lacks."""
     first = first.join(ledger.select("content_hash"), "content_hash", "left_anti")
     b = batch_id("source_system", "endpoint", ingest_date, "content_hash", "file_type")
     rows = (first.withColumn("batch_id", b)

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.ledger import fingerprinted, new_registrations, requeue, requeue_endpoint, \
-    without_flag
+from tidepool.operators.ledger import fingerprinted, first_deliveries, registration_rows, requeue, \
+    requeue_endpoint, without_flag
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, PENDING
 from tidepool.sources.fetch import api_url
 from tidepool.sources.objects import content_type_for, new_objects
@@ -140,6 +141,11 @@ class Registration(NamedTuple):
     new_rows: DataFrame     # ledger rows added
     new_objects: DataFrame  # objects to store
     decisions: DataFrame    # triage of repeats
+    firsts: DataFrame       # first delivery per hash, with bytes, cached
+
+    def release(self) -> None:
+        """Drop the cached deliveries once the results are written."""
+        self.firsts.unpersist()
 
 
 def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, now,
@@ -152,14 +158,18 @@ def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, n
     New rows get bronze completed when their bytes are stored; with
     ``storable_only`` a file type other than json or csv fails bronze instead
     and nothing is stored.
+
+    The pages are read and hashed once: the first delivery per hash, bytes
+    included, is picked with map-side partial aggregation and cached, and
+    registration, triage and storing all work from it. Call ``release()``
+    on the result after writing it.
     """
-    fp = fingerprinted(pages)
-    fresh = new_registrations(fp, ledger, now, ingest_date, order)
-    triage = duplicate_triage(fp.select("content_hash"), ledger)
+    firsts = first_deliveries(fingerprinted(pages), order, with_content=True) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = registration_rows(firsts.drop("content"), ledger, now, ingest_date)
+    triage = duplicate_triage(firsts.select("content_hash"), ledger)
     storable = content_type_for("file_type").isNotNull() if storable_only else F.lit(True)
-    bytes_by_hash = pick_per_key(fp, "content_hash", list(order), last=False,
-                                 columns=["content_hash", "content"]) \
-        .join(fresh.select("content_hash"), "content_hash", "left_semi")
+    bytes_by_hash = firsts.select("content_hash", "content")
     cand = (fresh.where(storable).join(bytes_by_hash, "content_hash", "inner")
             .select("file_path", "source_system", "endpoint",
                     F.coalesce(content_type_for("file_type"), F.lit(OCTET)).alias("content_type"),
@@ -168,7 +178,8 @@ def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, n
     error = F.when(~storable, F.concat(F.lit("unsupported file type: "),
                                        F.coalesce(F.col("file_type"), F.lit("none"))))
     fresh_done = bronze_done(fresh, error, now)
-    return Registration(triage.ledger.unionByName(fresh_done), fresh_done, stored, triage.decisions)
+    return Registration(triage.ledger.unionByName(fresh_done), fresh_done, stored, triage.decisions,
+                        firsts)
 
 
 def fetched_pages(requests: DataFrame, fetched: DataFrame) -> DataFrame:

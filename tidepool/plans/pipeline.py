@@ -36,8 +36,7 @@ class BronzeRun(NamedTuple):
 
 
 def bronze_ingest(store: TableStore, requests: DataFrame, replies: DataFrame, now,
-                  ingest_date: dt.date, deliveries: DataFrame | None = None,
-                  write_ledger: bool = True) -> BronzeRun:
+                  ingest_date: dt.date, deliveries: DataFrame | None = None) -> BronzeRun:
     """Retry failed bronze jobs, fetch every request, register and land new
     content, triage repeats. Fetched pages are saved before use, so no
     request is sent twice; new objects are written before the ledger."""
@@ -50,11 +49,11 @@ def bronze_ingest(store: TableStore, requests: DataFrame, replies: DataFrame, no
                             storable_only=False)
     objects = store.append(OBJECTS, retry.new_objects.unionByName(reg.new_objects),
                            partition_by=LANDED_PARTITIONS)
-    ledger = reg.ledger
-    if write_ledger:
-        ledger = store.replace(LEDGER, ledger)
+    ledger = store.replace(LEDGER, reg.ledger)
+    decisions = store.replace("triage_decisions", reg.decisions)
+    reg.release()
     retried_ledger.unpersist()
-    return BronzeRun(ledger, objects, reg.decisions)
+    return BronzeRun(ledger, objects, decisions)
 
 
 def ingest_run(store: TableStore, requests: DataFrame, replies: DataFrame, now,
