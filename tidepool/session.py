@@ -10,11 +10,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC instants, ANSI casts and
-    JSON objects whose repeated keys resolve to the last value."""
+    """Pin the settings every job assumes: UTC instants, ANSI casts, JSON
+    objects whose repeated keys resolve to the last value, and adaptive
+    execution with skew-join splitting (joins where one side holds a hot key
+    many times, such as key checks, rely on it)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
