@@ -612,3 +612,9 @@ def silver_fill_rates(spark, tables_dir):
 def payload_size_profile(spark, tables_dir):
     """Payload size distribution per source and endpoint."""
     return audits.payload_size_profile(read(spark, tables_dir, "arrivals"))
+
+
+def endpoint_variants(spark, tables_dir):
+    """Endpoint spellings that differ only in case or white space, with their use."""
+    return audits.endpoint_variants(read(spark, tables_dir, "arrivals"),
+                                    read(spark, tables_dir, "ingest_ledger"))

@@ -316,3 +316,20 @@ def payload_size_profile(arrivals: DataFrame, accuracy: int = 10_000) -> DataFra
         F.max("bytes_size").alias("largest"), q.alias("q"))
     return g.select("source_system", "endpoint", "deliveries", "bytes", "largest",
                     F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95"))
+
+
+def endpoint_variants(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Endpoint spellings that differ only in case or surrounding white space.
+
+    Loads match endpoints exactly, so a variant such as ``Events`` or
+    `` events`` is never loaded as ``events``. One row per spelling of every
+    normalised endpoint that has more than one: the normalised form, the
+    spelling as stored, distinct deliveries and ledger jobs using it."""
+    norm = F.lower(F.trim(F.col("endpoint")))
+    deliveries = arrivals.groupBy("endpoint").agg(F.countDistinct("arrival_id").alias("deliveries"))
+    jobs = ledger.groupBy("endpoint").agg(F.count(F.lit(1)).alias("jobs"))
+    spellings = deliveries.join(jobs, "endpoint", "full_outer").withColumn("normalized", norm)
+    counts = spellings.groupBy("normalized").agg(F.count(F.lit(1)).alias("_n"))
+    return spellings.join(counts.where("_n > 1"), "normalized", "left_semi").select(
+        "normalized", "endpoint", F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
+        F.coalesce("jobs", F.lit(0)).cast("long").alias("jobs"))
