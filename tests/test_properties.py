@@ -102,3 +102,21 @@ def test_flattening_plan_has_no_python_and_no_hash_shuffle(spark, sf001):
     assert "hashpartitioning" not in plan
     load = jobs.silver_load(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in load and "MapInPandas" not in load
+
+
+BAD = ["truncated", "no-embedded", "null-id", "missing"]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bad=st.sets(st.sampled_from(BAD)))
+def test_bad_payloads_never_change_the_good_result(spark, bad):
+    from tests.test_silver import NOW, tables
+    from tidepool.plans.silver import silver_load
+    ledger, objects, table = tables(spark)
+    good_only = ledger.where(~F.col("ingestion_id").isin(BAD))
+    with_bad = ledger.where(~F.col("ingestion_id").isin(sorted(set(BAD) - bad)))
+    a = silver_load(good_only, objects, table, NOW)
+    b = silver_load(with_bad, objects, table, NOW)
+    assert rows_of(a.silver.collect()) == rows_of(b.silver.collect())
+    failed = {r.ingestion_id for r in b.ledger.collect() if r.silver_status == "failed"}
+    assert failed == bad
