@@ -63,3 +63,13 @@ def test_pick_per_key_puts_nulls_first(spark):
     last = {r.k: r.v for r in pick_per_key(df, "k", ["o"], last=True).collect()}
     first = {r.k: r.v for r in pick_per_key(df, "k", ["o"], last=False).collect()}
     assert last == {"k": "b", "j": "c"} and first == {"k": "a", "j": "c"}
+
+
+def test_sink_schema_types_key_and_nulls(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("a", True, dt.date(2026, 1, 1), None), (None, None, None, "20:00:00")],
+                               "k string, b boolean, d date, t string")
+    got = {r.column_name: (r.position, r.data_type, r.sink_type, r.is_key, r.nulls)
+           for r in writes.sink_schema(df, "k", {"t": "time_of_day"}).collect()}
+    assert got == {"k": (0, "string", "TEXT", True, 1), "b": (1, "boolean", "BOOLEAN", False, 1),
+                   "d": (2, "date", "DATE", False, 1), "t": (3, "string", "TIME", False, 1)}

@@ -618,3 +618,9 @@ def endpoint_variants(spark, tables_dir):
     """Endpoint spellings that differ only in case or white space, with their use."""
     return audits.endpoint_variants(read(spark, tables_dir, "arrivals"),
                                     read(spark, tables_dir, "ingest_ledger"))
+
+
+def sink_schema(spark, tables_dir):
+    """The silver table's sink schema: types per column, the key, null counts."""
+    declared = {c: t for c, t in schema_ops.SILVER_TYPES.items() if isinstance(t, str)}
+    return writes.sink_schema(read(spark, tables_dir, "silver_event_state"), "event_id", declared)

@@ -116,3 +116,35 @@ def merge_last_wins(target: DataFrame, rows: DataFrame, key: str, order: Sequenc
             else target.join(keys, key, "left_anti"))
     return kept.unionByName(winners.select(*target.columns)), winners
 
+
+
+def sql_sink_type(spark_type: T.DataType, declared: str | None = None) -> str:
+    """The SQL column type a relational sink gets for a Spark column:
+    TEXT, BOOLEAN, TIMESTAMPTZ, DATE or TIME (for a declared time of day),
+    anything else TEXT."""
+    if declared == "time_of_day":
+        return "TIME"
+    if isinstance(spark_type, T.BooleanType):
+        return "BOOLEAN"
+    if isinstance(spark_type, T.TimestampType):
+        return "TIMESTAMPTZ"
+    if isinstance(spark_type, T.DateType):
+        return "DATE"
+    return "TEXT"
+
+
+def sink_schema(df: DataFrame, key: str, declared: dict | None = None) -> DataFrame:
+    """The sink schema of ``df``: one row per column with its Spark type, SQL
+    sink type, whether it is the key, and how many rows hold null there (a
+    key with nulls cannot be written). Null counts come from one pass."""
+    declared = declared or {}
+    cols = df.columns
+    nulls = df.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    long = nulls.unpivot([], cols, "column_name", "nulls")
+    spark = df.sparkSession
+    meta = spark.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), sql_sink_type(f.dataType, declared.get(f.name)), f.name == key)
+         for i, f in enumerate(df.schema.fields)],
+        "position int, column_name string, data_type string, sink_type string, is_key boolean")
+    return meta.join(long, "column_name").select(
+        "position", "column_name", "data_type", "sink_type", "is_key", F.col("nulls").cast("long"))
