@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.dedup import pick_per_key
+from tidepool.operators.joins import join_checked
 from tidepool.operators.ledger import fingerprinted, first_deliveries, registration_rows, requeue, \
     requeue_endpoint, without_flag
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, PENDING
@@ -93,11 +94,15 @@ def bronze_retry(ledger: DataFrame, objects: DataFrame, now,
         .select("ingestion_id", F.lit(True).alias("_stored_before"))
     c = claimed.join(have, "ingestion_id", "left")
     if deliveries is not None:
+        # Only deliveries of hashes a claimed job still lacks carry bytes on:
+        # the needed hashes are few and broadcast when counted small, so the
+        # deliveries are filtered where they are scanned, then one is picked
+        # per hash (partially aggregated, so repeated copies stay cheap).
+        needed = c.where(F.col("_stored_before").isNull()).select("content_hash")
         d = fingerprinted(deliveries).select("content_hash", "content", *ARRIVAL_ORDER)
+        d = join_checked(d, needed, "content_hash", "left_semi")
         d = pick_per_key(d, "content_hash", list(ARRIVAL_ORDER), last=False,
                          columns=["content_hash", "content"])
-        d = d.join(c.where(F.col("_stored_before").isNull()).select("content_hash"), "content_hash",
-                   "left_semi")
         c = c.join(d, "content_hash", "left")
     else:
         c = c.withColumn("content", F.lit(None).cast("binary"))
