@@ -161,7 +161,7 @@ def duplicate_triage(spark: SparkSession, tables_dir: str,
                      store: TableStore | None = None) -> DataFrame:
     """For deliveries of registered bytes: requeue failed silver work, and
     when some job should run silver, load every pending events payload.
-    Returns the decisions, judged on the ledger before any change."""
+    Returns the decisions, taken on the ledger before any change."""
     store = store or store_for(spark, tables_dir, "duplicate_triage")
     delivered = ledger_ops.fingerprinted(read(spark, tables_dir, "arrivals")).select("content_hash")
     t = bronze.duplicate_triage(delivered, store.read(pipeline.LEDGER))

@@ -130,7 +130,7 @@ class Triage(NamedTuple):
 def duplicate_triage(hashes: DataFrame, ledger: DataFrame) -> Triage:
     """For delivered hashes the ledger already knows: requeue the silver
     stage when it failed, and run silver when bronze completed and silver
-    did not. Both are judged on the ledger before any change."""
+    did not. Both are decided on the ledger before any change."""
     seen = hashes.select("content_hash").where(F.col("content_hash").isNotNull()).distinct()
     matched = ledger.join(seen, "content_hash", "left_semi")
     decisions = matched.select(
