@@ -78,3 +78,21 @@ def test_json_key_paths():
     doc = '{"a": [{"b": 1}, [{"c": 2}]], "d": {"e": null}}'
     assert formats.json_key_paths(doc) == ["a", "a[].b", "a[][].c", "d", "d.e"]
     assert formats.json_keys(doc) == ["a", "b", "c", "d", "e"]
+
+
+def test_live_replies_feed_the_retry_policy(spark):
+    # Made-up remote side for the test: request 1 fails twice, request 2 never answers.
+    counts = {}
+
+    def transport(url, params):
+        counts[url] = counts.get(url, 0) + 1
+        if url.endswith("/1") and counts[url] >= 3:
+            return 200, PAGE.encode(), None
+        return (None, None, "ConnectTimeout") if url.endswith("/2") else (503, b"{}", None)
+    reqs = spark.createDataFrame([(1, {}), (2, {"page": "1"})], "request_id long, params map<string,string>")
+    replies = fetch.fetch_live(reqs.coalesce(1), lambda r: f"https://example.invalid/{r['request_id']}",
+                               transport, lambda s: None)
+    got = {r.request_id: r for r in fetch.fetch_from_replies(reqs, replies).collect()}
+    assert (got[1].attempts, got[1].waited_seconds, got[1].error) == (3, 4, None)
+    assert bytes(got[1].content) == json.dumps(json.loads(PAGE)).encode()
+    assert (got[2].content, got[2].attempts, got[2].waited_seconds) == (None, 3, 4)
