@@ -6,3 +6,17 @@ Every step is a DataFrame transformation over many payloads at once.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so the Python helpers that
+    run inside tasks (CSV and JSON readers, the fetch canonicaliser) travel
+    with each task and executors need not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
