@@ -63,3 +63,18 @@ def test_store_versions_and_create(spark, tmp_path):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(0, "c"), (7, "d")]
     again = store.create("ledger", LEDGER)
     assert again.count() == 0
+
+
+def test_store_ignores_writes_cut_short(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("t", spark.range(2))
+    # A snapshot cut short: data files without the commit marker.
+    spark.range(100).write.parquet(str(tmp_path / "cut"))
+    partial = tmp_path / "store" / "t" / "000002-snap"
+    partial.mkdir()
+    for f in (tmp_path / "cut").glob("*.parquet"):
+        (partial / f.name).write_bytes(f.read_bytes())
+    assert store.read("t").count() == 2
+    store.append("t", spark.range(5, 6))
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 5]
+    assert (tmp_path / "store" / "t" / "000003-append" / "_SUCCESS").exists()
