@@ -73,3 +73,16 @@ def test_sink_schema_types_key_and_nulls(spark):
            for r in writes.sink_schema(df, "k", {"t": "time_of_day"}).collect()}
     assert got == {"k": (0, "string", "TEXT", True, 1), "b": (1, "boolean", "BOOLEAN", False, 1),
                    "d": (2, "date", "DATE", False, 1), "t": (3, "string", "TIME", False, 1)}
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti", "inner"])
+def test_checked_joins_agree_above_and_below_the_bound(spark, how):
+    from tidepool.operators.joins import join_checked, lookup_checked
+    big = spark.createDataFrame([(i % 7, f"v{i}") for i in range(50)], "k int, v string")
+    small = spark.createDataFrame([(k, f"s{k}") for k in (1, 3, 3, 9)], "k int, s string")
+    broadcast = {tuple(r) for r in join_checked(big, small, "k", how).collect()}
+    shuffled = {tuple(r) for r in join_checked(big, small, "k", how, max_rows=0).collect()}
+    assert broadcast == shuffled
+    a = sorted(tuple(r) for r in lookup_checked(small, big, "k").collect())
+    b = sorted(tuple(r) for r in lookup_checked(small, big, "k", max_rows=0).collect())
+    assert a == b and len([r for r in a if r[0] == 9]) == 1
