@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import mixing, near_duplicates, sampled_pieces, toxicity
+from tidepool.llm import mixing, near_duplicates, sampled_pieces, toxicity, url_filter
 from tidepool.llm import token_counts as counts
+from tidepool.llm.fingerprints import edit_report
+from tidepool.llm.token_files import checked_tokens, token_folder, write_tokens
+from tidepool.llm.vector_search import scaled, top_k
+from tidepool.llm.warc import archived
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +53,36 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+#: Addresses that pages may or may not come from: verdict, host, path.
+URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed."""
+    return url_filter.verdicts(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled(F.col("embedding")).alias("vector"))
+    return top_k(vectors, vectors.where("id % 50 = 0"))
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy."""
+    return edit_report(_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and check what they hold."""
+    docs = _table(spark, tables_dir, "documents")
+    return checked_tokens(write_tokens(docs, token_folder(docs)))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and list the records as read back."""
+    return archived(_table(spark, tables_dir, "pages"))

@@ -32,15 +32,20 @@ def one_task_each(df: DataFrame) -> DataFrame:
 
 
 def open_output(folder: str, suffix: str):
-    """Create a new file under ``folder``; returns its address and stream.
+    """Create a new file in ``folder``; returns its address and stream.
 
     The name is unique to the attempt, so a task that is retried or run twice
     never writes into another attempt's file. Readers take addresses from the
     table that the tasks return, which lists finished files only."""
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"
-    fs, inner = _filesystem(path)
+    return path, open_beside(path, "")
+
+
+def open_beside(path: str, suffix: str):
+    """Create a file named like ``path`` plus ``suffix``."""
+    fs, inner = _filesystem(path + suffix)
     fs.create_dir(inner.rpartition("/")[0], recursive=True)
-    return path, fs.open_output_stream(inner, compression=None)
+    return fs.open_output_stream(inner, compression=None)
 
 
 def open_input(path: str):
