@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -226,7 +227,6 @@ def sampled_pieces(docs: DataFrame, model_path: str | None = None, *, seed: int
 
 def decoded(pieces: Column, model_path: str | None = None) -> Column:
     """The text that a column of piece ids stands for; null where it is null."""
-    import pandas as pd
     model = _model(model_path)
 
     @F.pandas_udf("string")
