@@ -1,6 +1,7 @@
 """Jobs over the given tables against plain-Python versions of the same rules."""
 
 import datetime as dt
+import hashlib
 import json
 import re
 
@@ -169,11 +170,15 @@ def expected_ingest_run(tables_dir):
     ledger = [dict(zip(cols, r)) for r in con.sql(f"select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
     objects = {p: bytes(c) for p, c in con.sql(
         f"select file_path, content from '{tables_dir}/landed_objects.parquet'").fetchall()}
+    delivered = {hashlib.sha256(bytes(c)).hexdigest(): bytes(c) for (c,) in con.sql(
+        f"select content from '{tables_dir}/arrivals.parquet' where content is not null").fetchall()}
     # Bronze retry: failed events jobs back to pending, claim jobs pending in both stages.
     for j in ledger:
         if j["bronze_status"] == "failed" and j["endpoint"] == "events":
             j["bronze_status"] = "pending"
         if j["bronze_status"] == "pending" and j["silver_status"] == "pending":
+            if j["content_hash"] in delivered:
+                objects.setdefault(j["file_path"], delivered[j["content_hash"]])
             j["bronze_status"] = "completed" if j["file_path"] in objects else "failed"
     # Fetch: first 2xx reply within three attempts, canonical JSON.
     replies = {}
@@ -192,7 +197,6 @@ def expected_ingest_run(tables_dir):
                 except ValueError:
                     pass
                 break
-    import hashlib
     known = {j["content_hash"]: j for j in ledger}
     fresh = {}
     for order, src, ep, content in sorted(pages, key=lambda p: p[0]):
@@ -236,7 +240,6 @@ def test_ingest_run_matches_python(spark, request, folder):
 
 def expected_bronze_ledger(tables_dir):
     """The ledger after the bronze stage, in plain Python (without ingestion ids)."""
-    import hashlib
     con = duckdb.connect()
     cols = [c[0] for c in con.sql(f"describe select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]
     ledger = [dict(zip(cols, r)) for r in con.sql(f"select * from '{tables_dir}/ingest_ledger.parquet'").fetchall()]

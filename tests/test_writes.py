@@ -76,13 +76,18 @@ def test_sink_schema_types_key_and_nulls(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti", "inner"])
-def test_checked_joins_agree_above_and_below_the_bound(spark, how):
-    from tidepool.operators.joins import join_checked, lookup_checked
+def test_sized_joins_agree_with_and_without_broadcast(spark, how):
+    from tidepool.operators.joins import join_sized, lookup_sized
     big = spark.createDataFrame([(i % 7, f"v{i}") for i in range(50)], "k int, v string")
     small = spark.createDataFrame([(k, f"s{k}") for k in (1, 3, 3, 9)], "k int, s string")
-    broadcast = {tuple(r) for r in join_checked(big, small, "k", how).collect()}
-    shuffled = {tuple(r) for r in join_checked(big, small, "k", how, max_rows=0).collect()}
-    assert broadcast == shuffled
-    a = sorted(tuple(r) for r in lookup_checked(small, big, "k").collect())
-    b = sorted(tuple(r) for r in lookup_checked(small, big, "k", max_rows=0).collect())
-    assert a == b and len([r for r in a if r[0] == 9]) == 1
+    plain = sorted(map(tuple, big.join(small, "k", how).collect()))
+    key, found = "spark.sql.autoBroadcastJoinThreshold", []
+    usual = spark.conf.get(key)
+    for size in (usual, "-1"):
+        spark.conf.set(key, size)
+        try:
+            assert sorted(map(tuple, join_sized(big, small, "k", how).collect())) == plain
+            found.append(sorted(map(tuple, lookup_sized(small, big, "k").collect()), key=str))
+        finally:
+            spark.conf.set(key, usual)
+    assert found[0] == found[1] and len([r for r in found[0] if r[0] == 9]) == 1

@@ -1,10 +1,10 @@
 """JSON payload documents as Spark variants.
 
 A payload is valid when its bytes are UTF-8 and hold exactly one JSON value.
-The text is parsed once, wrapped in ``[...]``: the wrapped text is a
-one-element array only when the payload holds a single complete value, so
-truncated text, concatenated documents and trailing junk are all rejected
-by one parse. The parsed value is kept as a ``variant`` and every field is
+The text is parsed once, as the first element of an array whose second is a
+hash of the text: only when the payload holds a single complete value does the
+array have these two elements, so truncated text, concatenated documents and
+trailing junk are all rejected by one parse. The parsed value is kept as a ``variant`` and every field is
 read from it by path, so no document is parsed twice.
 """
 
@@ -19,6 +19,7 @@ UNSUPPORTED_TYPE = "unsupported_type"
 BAD_JSON = "bad_json"
 NO_EVENTS = "no_events"
 NULL_ID = "null_id"
+BAD_CSV = "bad_csv"
 
 REASON_MESSAGES = {
     MISSING_BYTES: "payload bytes are missing",
@@ -26,6 +27,7 @@ REASON_MESSAGES = {
     BAD_JSON: "payload is not one valid UTF-8 JSON document",
     NO_EVENTS: "_embedded.events is absent or not an array",
     NULL_ID: "an event has a null or absent id",
+    BAD_CSV: "payload is not UTF-8 text",
 }
 
 EVENTS_PATH = "$._embedded.events"
@@ -43,9 +45,14 @@ def utf8_text(content) -> Column:
 
 def json_document(content) -> Column:
     """The payload's single JSON value as a variant; null when not valid."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), utf8_text(content), F.lit("]")))
+    text = utf8_text(content)
+    mark = F.xxhash64(text)  # no text holds its own hash
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    # a filter over one array names it once, so that it is parsed once
+    whole = F.filter(F.array(items), lambda a: (F.size(a) == 2) & F.coalesce(
+        F.try_variant_get(F.get(a, F.lit(1)), "$", "long") == mark, F.lit(False)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def events_array(doc) -> Column:

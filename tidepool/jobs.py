@@ -21,7 +21,6 @@ from tidepool.functions import identity, naming
 from tidepool.operators import envelope, writes
 from tidepool.operators import ledger as ledger_ops
 from tidepool.operators import schema as schema_ops
-from tidepool.operators.joins import spread_payloads
 from tidepool.plans import audits, bronze, drift, loading, pipeline
 from tidepool.plans import silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
@@ -44,13 +43,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     session.prepare(spark)
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     schema = SCHEMAS.get(name)
-    return spread_payloads(df.select(*schema.fieldNames()) if schema is not None else df)
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def store_for(spark: SparkSession, tables_dir: str, job: str, on_write=None) -> TableStore:
-    """A fresh store for one run whose starting tables are the folder's."""
+def store_for(spark: SparkSession, tables_dir: str, job: str, on_write=None,
+              folder: str | None = None) -> TableStore:
+    """A store whose starting tables are those of ``tables_dir``.
+
+    It keeps what jobs write in ``folder``, which later jobs and sessions can
+    open again to go on from there; without one, in a fresh folder."""
     session.prepare(spark)
-    return open_tables(spark, tables_dir, session.new_run_dir(spark, job), TABLES,
+    return open_tables(spark, tables_dir, folder or session.new_run_dir(spark, job), TABLES,
                        schemas=SCHEMAS, on_write=on_write)
 
 
@@ -62,12 +65,13 @@ def ingest_run(spark: SparkSession, tables_dir: str, on_write=None,
     every pending events payload into the silver table; returns the table."""
     store = store or store_for(spark, tables_dir, "ingest_run", on_write)
     return pipeline.ingest_run(store, read(spark, tables_dir, "fetch_requests"),
-                               read(spark, tables_dir, "fetch_replies"), NOW, INGEST_DATE)
+                               read(spark, tables_dir, "fetch_replies"), NOW, INGEST_DATE,
+                               deliveries=read(spark, tables_dir, "arrivals"))
 
 
-def silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_load(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load every pending events payload into the silver table; returns it."""
-    store = store_for(spark, tables_dir, "silver_load")
+    store = store or store_for(spark, tables_dir, "silver_load")
     load = silver_plan.silver_load(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
                                    store.read(pipeline.SILVER), NOW)
     table = store.replace(pipeline.SILVER, load.silver)
@@ -95,13 +99,28 @@ def upsert_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_replay(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
-                  endpoint: str | None = EVENTS) -> DataFrame:
+                  endpoint: str | None = EVENTS, store: TableStore | None = None) -> DataFrame:
     """Requeue failed silver work (by batch id, else by endpoint), reload all
     pending payloads and return the requeued jobs."""
-    store = store_for(spark, tables_dir, "silver_replay")
+    store = store or store_for(spark, tables_dir, "silver_replay")
     return pipeline.silver_replay(store, NOW, batch_id=batch_id, endpoint=endpoint).requeued
 
 
+def ingest_then_replay(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Ingest, list the failed silver jobs and replay them, all on one store:
+    one row per failure, with whether it was there before and its status after
+    the replay, to see which failures a replay mends."""
+    store = store or store_for(spark, tables_dir, "ingest_then_replay")
+    before = (read(spark, tables_dir, "ingest_ledger").where("silver_status = 'failed'")
+              .select("content_hash", F.lit(True).alias("failed_before")))
+    ingest_run(spark, tables_dir, store=store)
+    failures = store.replace("replayed_failures", failed_silver(spark, tables_dir, store=store))
+    silver_replay(spark, tables_dir, store=store)
+    after = store.read(pipeline.LEDGER).select("ingestion_id", "content_hash", "silver_status")
+    return (after.join(failures.select("ingestion_id"), "ingestion_id", "left_semi").join(before, "content_hash", "left")
+            .select("content_hash", F.coalesce("failed_before", F.lit(False)).alias("failed_before"), "silver_status"))
+
+
 def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the silver table from every stored events payload whose bronze
     stage completed; the payloads skipped as bad are saved beside it."""
@@ -277,9 +296,10 @@ def pending_silver(spark, tables_dir):
     return ledger_ops.pending_silver(read(spark, tables_dir, "ingest_ledger")).select(*ledger_ops.JOB_COLUMNS)
 
 
-def failed_silver(spark, tables_dir, endpoint: str = EVENTS):
+def failed_silver(spark, tables_dir, endpoint: str = EVENTS, store: TableStore | None = None):
     """Failed silver jobs of one endpoint with their error messages."""
-    return ledger_ops.failed_silver(read(spark, tables_dir, "ingest_ledger"), endpoint)
+    ledger = store.read(pipeline.LEDGER) if store else read(spark, tables_dir, "ingest_ledger")
+    return ledger_ops.failed_silver(ledger, endpoint)
 
 
 def job_by_batch(spark, tables_dir):
@@ -573,33 +593,36 @@ def csv_payload_load(spark, tables_dir):
 
 # -- streaming -------------------------------------------------------------
 
+# ``folder`` holds a stream's output and progress; a job started again with the
+# folder of one that was stopped goes on where that left off.
+
 def _arrivals_stream_source(tables_dir: str) -> str:
     # A glob selecting the one arrivals file lets the file stream read it.
     return f"{tables_dir.rstrip('/')}/arrivals.parque[t]"
 
 
-def streaming_register(spark, tables_dir, files_per_batch: int | None = None):
+def streaming_register(spark, tables_dir, files_per_batch: int | None = None, folder: str | None = None):
     """Register deliveries continuously, deduplicated by content hash."""
     session.prepare(spark)
-    out = session.new_run_dir(spark, "streaming_register")
+    out = folder or session.new_run_dir(spark, "streaming_register")
     return streams.register_stream(spark, _arrivals_stream_source(tables_dir),
                                    read(spark, tables_dir, "ingest_ledger"),
                            out, NOW, INGEST_DATE, files_per_batch)
 
 
-def streaming_landing(spark, tables_dir, files_per_batch: int | None = None):
+def streaming_landing(spark, tables_dir, files_per_batch: int | None = None, folder: str | None = None):
     """Land delivered bytes continuously in the raw zone, each path once."""
     session.prepare(spark)
-    out = session.new_run_dir(spark, "streaming_landing")
+    out = folder or session.new_run_dir(spark, "streaming_landing")
     return streams.landing_stream(spark, _arrivals_stream_source(tables_dir),
                                   read(spark, tables_dir, "landed_objects"),
                           out, NOW, INGEST_DATE, files_per_batch)
 
 
-def streaming_silver_upsert(spark, tables_dir, files_per_batch: int | None = None):
+def streaming_silver_upsert(spark, tables_dir, files_per_batch: int | None = None, folder: str | None = None):
     """Keep the silver table current from the delivery stream."""
     session.prepare(spark)
-    out = session.new_run_dir(spark, "streaming_silver_upsert")
+    out = folder or session.new_run_dir(spark, "streaming_silver_upsert")
     return streams.silver_stream(spark, _arrivals_stream_source(tables_dir),
                          read(spark, tables_dir, "silver_event_state"), out, files_per_batch)
 

@@ -1,10 +1,10 @@
 """Joins that keep payload bytes from crossing the network when they need not.
 
 Stored objects carry the payload bytes, so a shuffle join against them moves
-the bulk of the data. When the other side is a set of jobs or paths whose row
-count is checked to be small, it is broadcast instead and the objects are
-only scanned. Above the bound the plain shuffle join is used; adaptive query
-execution still splits skewed partitions there.
+the bulk of the data. The other side is narrow: ids, hashes or paths. It is
+written out first, after which Spark knows its size in bytes and broadcasts it
+when that is under ``spark.sql.autoBroadcastJoinThreshold``; a larger one is
+joined by a shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,47 +12,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest row count of a key set that is broadcast (a few hundred MB of ids).
-BROADCAST_ROWS = 2_000_000
+from tidepool.session import new_run_dir
 
 
-def join_checked(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str,
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` only when its row
-    count, measured here, is at most ``max_rows``."""
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        return big.join(small, on, how)
-    n = small.limit(max_rows + 1).count()
-    return big.join(F.broadcast(small) if n <= max_rows else small, on, how)
+def sized(narrow: DataFrame) -> DataFrame:
+    """``narrow`` written to the shared folder and reread, its size known."""
+    path = new_run_dir(narrow.sparkSession, "join-keys")
+    narrow.write.parquet(path)
+    return narrow.sparkSession.read.schema(narrow.schema).parquet(path)
 
 
-def lookup_checked(small: DataFrame, big: DataFrame, on: str | Sequence[str],
-                   max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small LEFT JOIN big``: every row of ``small`` kept, matched to ``big``.
+def join_sized(big: DataFrame, narrow: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """``big.join(narrow, on, how)`` by a way that fits the size of ``narrow``."""
+    return big.join(sized(narrow), on, how)
 
-    When ``small`` is within the bound, ``big`` is first cut down to the rows
-    ``small`` asks for by a broadcast semi-join (a scan, no shuffle), so only
-    the wanted rows of ``big`` take part in the final join."""
+
+def lookup_sized(narrow: DataFrame, big: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """``narrow LEFT JOIN big``: every row of ``narrow`` kept, matched to ``big``.
+
+    ``big`` is first cut down to the rows that ``narrow`` asks for, by a scan
+    where the keys can be broadcast, so only those take part in the join."""
     keys = [on] if isinstance(on, str) else list(on)
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        big = big.join(F.broadcast(small.select(*keys)), keys, "left_semi")
-    return small.join(big, keys, "left")
-
-
-def spread_payloads(scan: DataFrame) -> DataFrame:
-    """Spread a freshly scanned table of payload bytes over every core when
-    it has fewer partitions than the cluster has cores, as happens with a few
-    large files of big payloads: parsing them is CPU-heavy. A scan that
-    already has enough partitions is left as it is, so nothing moves at
-    scale. Call it on scans only (a plan without exchanges), where counting
-    partitions runs nothing."""
-    if not any(isinstance(f.dataType, T.BinaryType) for f in scan.schema.fields):
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+    narrow = sized(narrow)
+    return narrow.join(big.join(narrow.select(*keys), keys, "left_semi"), keys, "left")

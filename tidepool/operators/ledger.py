@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.identity import batch_id, byte_size, content_hash, job_id, zone_path
 from tidepool.functions.temporal import rounded_seconds
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import join_checked
+from tidepool.operators.joins import join_sized
 from tidepool.schemas import COMPLETED, FAILED, LEDGER, LEDGER_COLUMNS, PENDING, PROCESSING
 
 JOB_COLUMNS = ("ingestion_id", "batch_id", "file_path", "endpoint")
@@ -43,7 +43,7 @@ def transition(ledger: DataFrame, guard: Column, sets: Mapping[str, Column],
         req = req.dropDuplicates(["ingestion_id"]).withColumn("_requested", F.lit(True))
         if "error_msg" in req.columns:
             req = req.withColumnRenamed("error_msg", "_req_error_msg")
-        df = join_checked(ledger, req, "ingestion_id", "left")
+        df = join_sized(ledger, req, "ingestion_id", "left")
         flag = F.coalesce(F.col("_requested"), F.lit(False))
     else:
         df = ledger

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import join_checked
+from tidepool.operators.joins import join_sized
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 MODES = (APPEND, UPSERT, REPLACE)
@@ -112,7 +112,7 @@ def merge_last_wins(target: DataFrame, rows: DataFrame, key: str, order: Sequenc
     shuffling it; use it when ``rows`` is cheap to evaluate twice (cached)."""
     winners = pick_per_key(rows, key, order, last=True, columns=target.columns)
     keys = winners.select(key)
-    kept = (join_checked(target, keys, key, "left_anti") if check_size
+    kept = (join_sized(target, keys, key, "left_anti") if check_size
             else target.join(keys, key, "left_anti"))
     return kept.unionByName(winners.select(*target.columns)), winners
 

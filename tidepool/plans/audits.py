@@ -13,7 +13,7 @@ from tidepool.functions.identity import byte_size, content_hash
 from tidepool.functions.payload import events_array, json_document, object_keys, payload_reason
 from tidepool.functions.temporal import floor_seconds, rounded_seconds
 from tidepool.operators.envelope import explode_events, silver_rows, with_document
-from tidepool.operators.joins import join_checked
+from tidepool.operators.joins import join_sized
 from tidepool.schemas import COMPLETED, FAILED, PENDING, PROCESSING, SILVER_COLUMNS
 from tidepool.session import shared_dir
 from tidepool.sources.fetch import MAX_ATTEMPTS, fetch_from_replies
@@ -33,7 +33,7 @@ def job_events(ledger: DataFrame, objects: DataFrame, extra: tuple[str, ...] = (
     job's created_at and batch_id (and ``extra`` job columns); rows with a
     null event_id are left out."""
     jobs = ledger.select("file_path", "created_at", "batch_id", *extra)
-    pages = join_checked(json_objects(objects).select("file_path", "content"), jobs, "file_path", "inner")
+    pages = join_sized(json_objects(objects).select("file_path", "content"), jobs, "file_path", "inner")
     keep = ("file_path", "created_at", "batch_id", *extra)
     rows = silver_rows(explode_events(with_document(pages), keep=keep), keep=(*keep, "pos"))
     return rows.where(F.col("event_id").isNotNull())
@@ -70,6 +70,9 @@ def event_status_history(rows: DataFrame, partitions: int | None = None) -> Data
     order = [F.col("_nn"), F.col("created_at"), F.col("batch_id"), F.col("pos")]
     ranged = base.repartitionByRange(n, "event_id", "_nn", "created_at", "batch_id", "pos") \
         .withColumn("_piece", F.spark_partition_id())
+    # Another run of this shuffle may cut the ranges elsewhere, so the pieces
+    # are kept as soon as they are numbered.
+    ranged = ranged.checkpoint(eager=True)
     piece = Window.partitionBy("_piece", "event_id").orderBy(*order)
     status = F.struct(F.col("status_code").alias("s"))
     walked = ranged.withColumn("_prev", F.lag(status).over(piece))

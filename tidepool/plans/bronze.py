@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import join_checked
+from tidepool.operators.joins import join_sized
 from tidepool.operators.ledger import fingerprinted, first_deliveries, registration_rows, requeue, \
     requeue_endpoint, without_flag
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, PENDING
@@ -100,7 +100,7 @@ def bronze_retry(ledger: DataFrame, objects: DataFrame, now,
         # per hash (partially aggregated, so repeated copies stay cheap).
         needed = c.where(F.col("_stored_before").isNull()).select("content_hash")
         d = fingerprinted(deliveries).select("content_hash", "content", *ARRIVAL_ORDER)
-        d = join_checked(d, needed, "content_hash", "left_semi")
+        d = join_sized(d, needed, "content_hash", "left_semi")
         d = pick_per_key(d, "content_hash", list(ARRIVAL_ORDER), last=False,
                          columns=["content_hash", "content"])
         c = c.join(d, "content_hash", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,8 +55,8 @@ def field_names(objects: DataFrame) -> DataFrame:
     another name's or is empty."""
     js = objects.where(F.col("content_type") == "application/json") \
         .select(F.explode(all_keys(F.to_json(json_document("content")))).alias("name"))
-    csv = objects.where(F.col("content_type") == "text/csv").select("file_path", "content")
-    headers = scan_csv_headers(csv)
+    pages = objects.where(F.col("content_type") == "text/csv").select("file_path", "content")
+    headers = scan_csv_headers(pages)
     names = js.unionByName(headers).distinct().withColumn("snake", snake_case_col("name"))
     counts = names.groupBy("snake").agg(F.count(F.lit(1)).alias("_n"))
     return names.join(counts, "snake").select(
@@ -73,7 +74,7 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 header, _ = csv_records(bytes(raw).decode("utf-8"))
-            except (UnicodeDecodeError, ValueError):
+            except (ValueError, csv.Error):
                 continue
             out.extend(header)
         yield pd.DataFrame({"name": out}, dtype=object)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.naming import snake_case_columns
-from tidepool.functions.payload import json_document
+from tidepool.functions.payload import BAD_CSV, MISSING_BYTES, json_document
 from tidepool.operators.dedup import pick_per_key
 from tidepool.operators.schema import apply_schema
 from tidepool.operators.writes import write_upsert
@@ -45,8 +45,8 @@ def load_by_type(arrivals: DataFrame) -> DataFrame:
 def csv_payload_load(ledger: DataFrame, objects: DataFrame, silver: DataFrame, now):
     """Upsert the records of pending CSV jobs into ``silver``: typed
     leniently, null ids skipped, last record per event by created_at (nulls
-    first), batch_id and record number. Jobs without bytes fail; the others
-    complete. Returns (table, ledger)."""
+    first), batch_id and record number. Jobs without bytes, or whose bytes
+    aren't text, fail; the others complete. Returns (table, ledger)."""
     jobs = ledger.where((F.col("file_type") == "csv") & (F.col("bronze_status") == COMPLETED)
                         & (F.col("silver_status") == PENDING)) \
         .select("ingestion_id", "batch_id", "file_path", "created_at")
@@ -57,5 +57,6 @@ def csv_payload_load(ledger: DataFrame, objects: DataFrame, silver: DataFrame, n
     last = pick_per_key(staged, "event_id", ["created_at", "batch_id", "record_no"], last=True,
                         columns=["event_id", *CSV_COLUMNS])
     result = write_upsert(silver, last, "event_id", CSV_COLUMNS, ("event_id",))
-    outcomes = payloads.select("ingestion_id", F.when(~F.col("found"), F.lit("missing_bytes")).alias("reason"))
+    outcomes = payloads.select("ingestion_id", F.when(~F.col("found") | F.col("content").isNull(), F.lit(MISSING_BYTES))
+                               .when(~F.is_valid_utf8("content"), F.lit(BAD_CSV)).alias("reason"))
     return result.table, apply_outcomes(ledger, outcomes, now)

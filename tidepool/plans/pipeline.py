@@ -57,10 +57,11 @@ def bronze_ingest(store: TableStore, requests: DataFrame, replies: DataFrame, no
 
 
 def ingest_run(store: TableStore, requests: DataFrame, replies: DataFrame, now,
-               ingest_date: dt.date) -> DataFrame:
+               ingest_date: dt.date, deliveries: DataFrame | None = None) -> DataFrame:
     """Bronze, then one silver load over every pending events payload.
-    Returns the silver table afterwards."""
-    bronze = bronze_ingest(store, requests, replies, now, ingest_date)
+    ``deliveries`` may hold bytes that a retried job lacks. Returns the silver
+    table afterwards."""
+    bronze = bronze_ingest(store, requests, replies, now, ingest_date, deliveries=deliveries)
     load = silver_load(bronze.ledger, bronze.objects, store.read(SILVER), now)
     silver = store.replace(SILVER, load.silver)
     store.replace(LEDGER, load.ledger)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.payload import events_array, json_document, payload_reason, reason_message
 from tidepool.operators.envelope import EVENT, silver_rows
-from tidepool.operators.joins import join_checked
+from tidepool.operators.joins import join_sized
 from tidepool.operators.ledger import pending_silver
 from tidepool.operators.writes import merge_last_wins
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, SILVER_COLUMNS, SILVER_KEY
@@ -76,7 +76,7 @@ def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, now) -> DataFrame:
     """Silver stage bookkeeping: loaded jobs completed (start and finish now,
     duration 0), failed jobs failed with a message (start now)."""
     o = outcomes.select("ingestion_id", F.lit(True).alias("_hit"), "reason")
-    df = join_checked(ledger, o, "ingestion_id", "left")
+    df = join_sized(ledger, o, "ingestion_id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     ok = hit & F.col("reason").isNull()
     bad = hit & F.col("reason").isNotNull()

@@ -17,14 +17,18 @@ aggregation over those replies.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.session import new_run_dir
+
 MAX_ATTEMPTS = 3
 
 _SECRET = r"(?i)((?:api[_-]?key|apikey|token|secret|password)=)[^&\s]*"
@@ -45,12 +49,28 @@ def redact(message: Column) -> Column:
     return F.regexp_replace(message, _SECRET, "$1***")
 
 
+def _refused(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _number(text: str) -> float | int:
+    """A number with a fraction or exponent. One too large for a double is kept
+    as a whole number, up to 4000 digits; beyond that the page is refused."""
+    value = float(text)
+    if math.isinf(value):
+        exact = Decimal(text)
+        if exact.adjusted() >= 4000:
+            raise ValueError("a number is too large")
+        return int(exact)
+    return value
+
+
 def canonical_json_bytes(body: bytes | None) -> bytes | None:
     """The JSON document in ``body`` written back canonically, or None."""
     if body is None:
         return None
     try:
-        return json.dumps(json.loads(body)).encode("utf-8")
+        return json.dumps(json.loads(body, parse_constant=_refused, parse_float=_number)).encode("utf-8")
     except (ValueError, UnicodeDecodeError, RecursionError):
         return None
 
@@ -135,7 +155,10 @@ def fetch_live(requests: DataFrame, url_for: Callable[[dict], str], transport: T
                     if attempt < MAX_ATTEMPTS:
                         sleep(wait_after(attempt))
             yield pd.DataFrame(rows, columns=REPLY_SCHEMA.fieldNames())
-    return requests.mapInPandas(run, REPLY_SCHEMA)
+    # Every use of the replies would send the requests again, so they are kept.
+    path = new_run_dir(requests.sparkSession, "fetch-replies")
+    requests.mapInPandas(run, REPLY_SCHEMA).write.parquet(path)
+    return requests.sparkSession.read.schema(REPLY_SCHEMA).parquet(path)
 
 
 def api_url(source_system, endpoint) -> Column:

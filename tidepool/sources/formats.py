@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +25,9 @@ CSV_FIELDS = ("eventId", "eventName", "venueId", "localDate", "localTime", "stat
 
 def csv_records(text: str) -> tuple[list[str], list[list[str]]]:
     """Header and data records of CSV text: quoted fields may hold commas,
-    doubled quotes and line breaks; CRLF line ends are accepted."""
+    doubled quotes and line breaks; CRLF line ends are accepted. Fields may be
+    of any length."""
+    csv.field_size_limit(sys.maxsize)
     rows = list(csv.reader(io.StringIO(text, newline=""), strict=False))
     if not rows:
         return [], []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.identity import RAW, batch_id, byte_size, content_hash, zone_path
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import lookup_checked
+from tidepool.operators.joins import lookup_sized
 from tidepool.schemas import CONTENT_TYPES, LANDED
 
 
@@ -38,7 +38,7 @@ def read_raw(jobs: DataFrame, objects: DataFrame) -> DataFrame:
     """Each job's stored bytes by exact ``file_path``; ``found`` is false and
     ``content`` null when there is no such object."""
     stored = objects.select("file_path", "content", F.lit(True).alias("_found"))
-    joined = lookup_checked(jobs, stored, "file_path")
+    joined = lookup_sized(jobs, stored, "file_path")
     return joined.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
 
 

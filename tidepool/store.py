@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidepool.operators.joins import spread_payloads
+from tidepool.schemas import LANDED_PARTITIONS
 
 SNAP, APPEND = "snap", "append"
 
@@ -70,7 +70,9 @@ class TableStore:
             reader = reader.schema(schema)
         df = reader.parquet(*paths)
         if schema is not None:
-            df = df.select(*schema.fieldNames())
+            # Spark reads an empty partition value back as null
+            held = {c: "" for c in LANDED_PARTITIONS if c in schema.fieldNames()} if name == "landed_objects" else {}
+            df = df.select(*schema.fieldNames()).fillna(held) if held else df.select(*schema.fieldNames())
         return df
 
     # -- public API
@@ -101,7 +103,7 @@ class TableStore:
         df = parts[0]
         for extra in parts[1:]:
             df = df.unionByName(extra)
-        return spread_payloads(df)
+        return df
 
     def _next(self, name: str) -> int:
         p, fs = self._fs(f"{self.root}/{name}")
@@ -118,6 +120,9 @@ class TableStore:
         if schema is not None:
             df = df.select(*schema.fieldNames())
         writer = df.write.mode("errorifexists")
+        if any(isinstance(f.dataType, T.BinaryType) for f in df.schema.fields):
+            # payloads are costly to parse: small row groups let a scan split
+            writer = writer.option("parquet.block.size", 16 << 20)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.identity import content_hash
+from tidepool.functions.payload import MISSING_BYTES
 from tidepool.operators.dedup import pick_per_key
 from tidepool.operators.envelope import silver_rows
 from tidepool.operators.ledger import fingerprinted, new_registrations
@@ -72,6 +73,7 @@ def silver_stream(spark: SparkSession, source: str, silver: DataFrame, out: str,
     quarantine, ckpt = f"{out}/quarantine", f"{out}/_checkpoint"
 
     def handle(batch: DataFrame, epoch: int):
+        missing = batch.where(F.col("content").isNull()).select("arrival_id", F.lit(MISSING_BYTES).alias("reason"))
         b = batch.where(F.col("content").isNotNull()).withColumn("content_hash", content_hash("content"))
         seen = read_epochs(spark, seen_root, SEEN_SCHEMA, before=epoch).select("content_hash")
         firsts = pick_per_key(b.join(seen, "content_hash", "left_anti"), "content_hash",
@@ -79,7 +81,8 @@ def silver_stream(spark: SparkSession, source: str, silver: DataFrame, out: str,
         firsts = firsts.persist()
         write_epoch(firsts.select("content_hash"), seen_root, epoch)
         exploded = exploded_with_reason(classify(firsts), keep=("arrival_id",))
-        write_epoch(exploded.where(F.col("reason").isNotNull()).select("arrival_id", "reason").distinct(),
+        bad = exploded.where(F.col("reason").isNotNull()).select("arrival_id", "reason")
+        write_epoch(bad.unionByName(missing).distinct(),
                     quarantine, epoch)
         rows = silver_rows(exploded.where(F.col("reason").isNull() & F.col("pos").isNotNull()),
                            keep=("arrival_id", "pos"))
