@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from tidepool.llm.words import coded, slices
 from tidepool.session import new_run_dir
 
 #: Ids after which a frame is closed, and distinct words a worker remembers.
-FRAME_IDS, REMEMBERED = 1 << 16, 500_000
+FRAME_IDS, REMEMBERED = 1 << 16, 1_000_000
 #: Magic numbers of the seekable layout: skippable frame, end of the seek table.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
@@ -104,6 +105,8 @@ class WordEncoder:
         self.tokenizer.no_padding()
         one, both = (self._plain([t])[0] for t in ("ab", " ab  ab "))
         self.by_word = one + one == both
+        #: Whether commas and full stops after a letter are tokens of their own.
+        self.by_mark = self._plain(["ab.,"])[0] == one + self._plain([".,"])[0]
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -118,10 +121,18 @@ class WordEncoder:
         words, known = words.to_pylist(), self.known
         if len(known) > REMEMBERED:
             known.clear()
-        new = [w for w in words if w not in known]
+        marked = {}
+        new = {w for w in words if w not in known}
+        if self.by_mark:
+            marked = {w: bare for w in new if w[-1:] in (",", ".") and (bare := w.rstrip(",."))[-1:].isalpha()}
+            new -= marked.keys()
+            new.update(p for w, bare in marked.items() for p in (bare, w[len(bare):]) if p not in known)
+        new = list(new)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            known.update(zip(part, (np.array(i, np.uint32).tobytes() for i in self._plain(part))))
+            known.update(zip(part, (array("I", i).tobytes() for i in self._plain(part))))
+        for w, bare in marked.items():
+            known[w] = known[bare] + known[w[len(bare):]]
         encoded = [known[w] for w in words]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         flat, first = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(size) - size
