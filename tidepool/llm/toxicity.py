@@ -136,7 +136,7 @@ def chosen_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
     def evidence(term):
         a, c = toxic[term], clean.get(term, 0)
         p = (a + 0.1) / (a + c + 0.2)
-        return a * math.log(p / base) + c * math.log((1 - p) / (1 - base)) if p > max(base, 0.5) else 0.0
+        return a * math.log(p / base) + c * math.log((1 - p) / (1 - base)) if p > max(base, 0.4) else 0.0
 
     strong = {t for t in toxic if evidence(t) > needed}
     longer = defaultdict(int)
