@@ -12,7 +12,8 @@ from tidepool.llm.token_files import checked_tokens, read_tokens, token_folder,
 
 # Invented texts that mix scripts, spaces and strings that look like tokens.
 TEXTS = [None, "", " ", "a", "  two  spaces ", "▁ marked ▁", "don't <s> </s> <0x0A> <|endoftext|>", "日本語 😀 é e\u0301",
-         "line\nline\r\n\ttab", "word " * 3000, "x" * 5000, "12345 ².", "\x00"]
+         "line\nline\r\n\ttab", "word " * 3000, "x" * 5000, "12345 ².", "\x00",
+         "Été ÅSE straße ŉ İstanbul ΟΔΟΣ ºª can't, over.,", "e\u0301te\u0301"]
 
 
 @pytest.fixture(scope="module")

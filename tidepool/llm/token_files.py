@@ -107,8 +107,37 @@ class WordEncoder:
         self.by_word = one + one == both
         #: Whether commas and full stops after a letter are tokens of their own.
         self.by_mark = self._plain(["ab.,"])[0] == one + self._plain([".,"])[0]
+        self.letters = self._letters()
         self.known: dict[str, bytes] = {}
 
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter before it merges them.
+
+        Empty unless letters stay together and don't affect each other, nor
+        spell a special token: then words of letters can skip those steps,
+        which take most of the time."""
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if None in steps:
+            return {}
+        pieces = lambda text: [p for p, _ in steps[1].pre_tokenize_str(steps[0].normalize_str(text))]
+        found = {c: pieces(c) for c in map(chr, range(0x250)) if c.isalpha()}
+        table = {ord(c): p[0] for c, p in found.items() if len(p) == 1}
+        word = "".join(map(chr, table))
+        special = any(set(t.content) <= set(word) for t in self.tokenizer.get_added_tokens_decoder().values())
+        return table if not special and pieces(word) == ["".join(table.values())] else {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words to ``known``."""
+        letters, merge, rest = set(map(chr, self.letters)), self.tokenizer.model.tokenize, []
+        for w in words:
+            if w and letters.issuperset(w):
+                self.known[w] = array("I", [t.id for t in merge(w.translate(self.letters))]).tobytes()
+            else:
+                rest.append(w)
+        for start in range(0, len(rest), 10_000):
+            part = rest[start:start + 10_000]
+            self.known.update(zip(part, (array("I", i).tobytes() for i in self._plain(part))))
+
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -127,10 +156,7 @@ class WordEncoder:
             marked = {w: bare for w in new if w[-1:] in (",", ".") and (bare := w.rstrip(",."))[-1:].isalpha()}
             new -= marked.keys()
             new.update(p for w, bare in marked.items() for p in (bare, w[len(bare):]) if p not in known)
-        new = list(new)
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            known.update(zip(part, (array("I", i).tobytes() for i in self._plain(part))))
+        self._learn(list(new))
         for w, bare in marked.items():
             known[w] = known[bare] + known[w[len(bare):]]
         encoded = [known[w] for w in words]
