@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("arrivals", "ingest_ledger", "landed_objects", "silver_event_state", "event_staging",
-          "fetch_requests", "fetch_replies")
+          "fetch_requests", "fetch_replies", "ledger_segments")
 
 
 def norm(v):

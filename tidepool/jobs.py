@@ -21,7 +21,7 @@ from tidepool.functions import identity, naming
 from tidepool.operators import envelope, writes
 from tidepool.operators import ledger as ledger_ops
 from tidepool.operators import schema as schema_ops
-from tidepool.plans import audits, bronze, drift, loading, pipeline
+from tidepool.plans import audits, bronze, drift, history, loading, pipeline
 from tidepool.plans import silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
 from tidepool.sources import fetch, formats
@@ -34,7 +34,7 @@ INGEST_DATE = dt.date(2026, 7, 1)
 EVENTS = "events"
 
 TABLES = ("arrivals", "ingest_ledger", "landed_objects", "silver_event_state", "event_staging",
-          "fetch_requests", "fetch_replies")
+          "fetch_requests", "fetch_replies", "ledger_segments")
 SCHEMAS = {"ingest_ledger": LEDGER, "landed_objects": LANDED, "silver_event_state": SILVER}
 
 
@@ -647,3 +647,41 @@ def sink_schema(spark, tables_dir):
     """The silver table's sink schema: types per column, the key, null counts."""
     declared = {c: t for c, t in schema_ops.SILVER_TYPES.items() if isinstance(t, str)}
     return writes.sink_schema(read(spark, tables_dir, "silver_event_state"), "event_id", declared)
+
+
+# -- looking back over stored pages ------------------------------------------
+
+def ledger_compaction(spark, tables_dir, store: TableStore | None = None):
+    """Fold the ledger's appended segments into one snapshot and return it.
+
+    The snapshot is saved before the folded segments leave the segment table,
+    so a stop in between only means that they are folded again."""
+    store = store or store_for(spark, tables_dir, "ledger_compaction")
+    segments = store.read("ledger_segments")
+    ledger = store.replace(pipeline.LEDGER, history.compacted_ledger(store.read(pipeline.LEDGER), segments))
+    folded = segments.select("segment_id").distinct()
+    store.replace("ledger_segments", store.read("ledger_segments").join(folded, "segment_id", "left_anti"))
+    return ledger
+
+
+def ledger_rebuild(spark, tables_dir):
+    """Recreate a lost ledger from the stored raw objects, ready for loading."""
+    store = store_for(spark, tables_dir, "ledger_rebuild")
+    return store.replace(pipeline.LEDGER, history.rebuilt_ledger(store.read(pipeline.OBJECTS)))
+
+
+def silver_lineage(spark, tables_dir):
+    """The job, page and array position that last wrote each silver row."""
+    return history.silver_lineage(read(spark, tables_dir, "silver_event_state"),
+                                  read(spark, tables_dir, "ingest_ledger"), read(spark, tables_dir, "landed_objects"))
+
+
+def superseded_payloads(spark, tables_dir):
+    """Stored pages that can be archived: other pages overwrote all their events."""
+    return history.superseded_payloads(read(spark, tables_dir, "ingest_ledger"), read(spark, tables_dir, "landed_objects"))
+
+
+def stale_events(spark, tables_dir):
+    """Events still to come that no page has confirmed for 30 days."""
+    return history.stale_events(read(spark, tables_dir, "silver_event_state"), read(spark, tables_dir, "ingest_ledger"),
+                                read(spark, tables_dir, "landed_objects"), read(spark, tables_dir, "arrivals"), NOW)
