@@ -685,3 +685,9 @@ def stale_events(spark, tables_dir):
     """Events still to come that no page has confirmed for 30 days."""
     return history.stale_events(read(spark, tables_dir, "silver_event_state"), read(spark, tables_dir, "ingest_ledger"),
                                 read(spark, tables_dir, "landed_objects"), read(spark, tables_dir, "arrivals"), NOW)
+
+
+def silver_history_scd2(spark, tables_dir):
+    """Every version of each event with its span of validity, saved as a table."""
+    store = store_for(spark, tables_dir, "silver_history_scd2")
+    return store.replace("silver_history", history.silver_versions(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS)))

@@ -18,8 +18,9 @@ from tidepool.functions.payload import text_at
 from tidepool.operators.dedup import pick_per_key
 from tidepool.operators.envelope import EVENT
 from tidepool.operators.joins import sized
+from tidepool.plans.audits import event_status_history
 from tidepool.plans.silver import DEFAULT_ENDPOINT, JOB_META, ORDER, classify, exploded_with_reason, good_rows
-from tidepool.schemas import COMPLETED, LEDGER, LEDGER_COLUMNS, PENDING, SILVER_KEY
+from tidepool.schemas import COMPLETED, LEDGER, LEDGER_COLUMNS, PENDING, SILVER_COLUMNS, SILVER_KEY
 from tidepool.sources.objects import read_raw
 
 FILE_TYPES = {"application/json": "json", "text/csv": "csv", "application/octet-stream": "parquet"}
@@ -102,3 +103,17 @@ def stale_events(silver: DataFrame, ledger: DataFrame, objects: DataFrame, arriv
     coming = silver.where(F.col("local_date") >= F.lit(now.date())).select(SILVER_KEY, "local_date")
     return coming.join(last, SILVER_KEY, "left").where(
         F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(now - limit).cast("timestamp")))
+
+
+def silver_versions(ledger: DataFrame, objects: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
+    """Every version of every event with the span in which it was valid.
+
+    Of rows with the same time only the last was ever current. A version is a
+    run of equal rows, so the skew-safe status history finds it when the whole
+    row takes the place of the status."""
+    rows = good_rows(exploded_with_reason(_rebuild_pages(ledger, objects, endpoint), JOB_META), JOB_META)
+    current = pick_per_key(rows, [SILVER_KEY, "created_at"], ["batch_id", "pos"],
+                           columns=["batch_id", "pos", *SILVER_COLUMNS])
+    runs = event_status_history(current.withColumn("status_code", F.struct(*SILVER_COLUMNS)))
+    return runs.select("status_code.*", F.col("seq").alias("version"), "valid_from", "valid_to",
+                       F.col("valid_to").isNull().alias("is_current"))
