@@ -49,6 +49,38 @@ def test_classes_equal_the_linked_components(spark):
     assert got[9000] == got[0] and got[9002] == 9001 and got[9003] == 9003 and got[None] is None
 
 
+def test_extended_copies_join_the_text_they_extend(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 300)
+    base = " ".join(f"w{i}" for i in range(200))  # copies are similar to it, not to each other
+    texts = [" ".join([base, *(f"c{i}x{j}" for j in range(40))]) for i in range(1000)]
+    rows = spark.createDataFrame(list(enumerate([*texts, base])), "doc_id long, text string")
+    got = near_duplicates.duplicate_classes(rows).collect()
+    assert len(got) == 1001 and {r.class_id for r in got} == {0}
+    assert all(r.n_links == (1000 if r.doc_id == 1000 else 1) for r in got)
+
+
+def test_groups_without_a_hub_are_joined_and_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 7)
+    rng, texts = np.random.default_rng(6), []
+    for _ in range(60):
+        words = [f"w{i}" for i in range(300)]
+        for at in rng.integers(0, 300, int(rng.integers(3, 9))):
+            words[at] = f"new{rng.integers(1 << 30)}"
+        texts.append(" ".join(words + words[:30]))
+    bags = [shingles(t) for t in texts]
+    near = np.array([[i != j and similarity(a, b) >= 0.8 for j, b in enumerate(bags)] for i, a in enumerate(bags)])
+    assert (near_duplicates.similar(pa.array(texts)) == near).all()
+    table = spark.createDataFrame([(0, str(i).encode(), len(t), t) for i, t in enumerate(texts)], "group long, node binary, chars long, text string")
+    members, held = table.select("group", "node", "chars"), table.select("node", "text")
+    assert {int(r.node): r.n_links for r in near_duplicates._counted(members, held).collect()} == dict(enumerate(near.sum(1)))
+    label = np.arange(60)
+    for r in near_duplicates._joining(members, held).collect():
+        a, b = int(r.a), int(r.b)
+        assert near[a, b]
+        label[label == label[b]] = label[a]
+    assert all(label[i] == label[j] for i, j in zip(*np.nonzero(near)))
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(3)
     a, b = [], []

@@ -11,10 +11,13 @@ Jaccard similarity, and only the few points early enough to matter are made.
 
 Signatures are cut into bands. For every band all texts are sorted by it, and
 a text is compared with the ones just before it that share the band's first
-registers: the sort puts those next to it that agree longest. This finds a
-text's nearest neighbours in a group of any size with a fixed number of
-comparisons per text, and no task ever holds a whole group. Pairs are then
+registers: the sort puts those next to it that agree longest. Pairs are then
 verified by their exact multiset overlap and joined into classes.
+
+That settles most groups with few comparisons. Where texts of one group are
+still in several classes, all are compared with the group's hub, the text with
+the most links, and where that doesn't join them either, each with every other.
+Groups are cut into parts for that, so no task ever holds a whole large group.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
@@ -35,6 +38,8 @@ REGISTERS, BANDS, NEIGHBOURS = 128, 20, 3
 #: 128 one-bit registers estimate a similarity to within 0.05; pairs estimated
 #: at 0.25 below the threshold aren't verified.
 SLACK = 0.25
+#: Texts and characters in a part of a group; two parts are compared at a time.
+PART, PART_CHARS = 1000, 8 << 20
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -113,7 +118,7 @@ _PLACES = np.stack([np.random.default_rng(band).permutation(REGISTERS)[:8] for b
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per text with words: ``node`` (its MD5), bands and a one-bit sketch."""
+    """Per text with words: ``node`` (its MD5), bands, a one-bit sketch and its length."""
     def run(batches):
         for batch, text in slices(batches, "text", 8 << 20):
             values = signatures(len(text), *bags(text))
@@ -126,8 +131,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
             bits = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(full)), pa.array([x.tobytes() for x in both], pa.binary()),
-                 pa.array([x.tobytes() for x in bits], pa.binary())], ["node", "bands", "bits"])
-    return docs.select("node", "text").mapInArrow(run, "node binary, bands binary, bits binary")
+                 pa.array([x.tobytes() for x in bits], pa.binary()),
+                 pc.utf8_length(text).take(pa.array(full)).cast(pa.int64())], ["node", "bands", "bits", "chars"])
+    return docs.select("node", "text").mapInArrow(run, "node binary, bands binary, bits binary, chars long")
 
 
 def _banded(sketches: DataFrame) -> DataFrame:
@@ -189,29 +195,144 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
+def similar(text: pa.Array) -> np.ndarray:
+    """Which of the texts are similar to which others, as a square matrix."""
+    row, shingle, count = bags(text)
+    own = np.repeat(np.arange(len(row)), count)  # the n-th repeat of a shingle is a member of its own
+    nth = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+    row = row[own]
+    _, column, texts = np.unique(mixed(shingle[own] + nth.astype(np.uint64) * _ODD[2]), return_inverse=True, return_counts=True)
+    size = np.bincount(row, minlength=len(text))
+    common = texts > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    shared = np.zeros((len(text), len(text)), np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        at = slice(*np.searchsorted(column, [start, start + 4096]))
+        held = np.zeros((len(text), 4096), np.float32)
+        held[row[at], column[at] - start] = 1
+        shared += held @ held.T
+    out = shared / np.maximum(size[:, None] + size - shared.astype(np.float64), 1) >= SIMILARITY
+    np.fill_diagonal(out, False)
+    return out
+
+
+def _forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what ``near`` joins, one fewer than texts at most."""
+    left, right, free = [], [], np.ones(len(near), bool)
+    for start in range(len(near)):
+        reached = [start] if free[start] else []
+        free[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(near[at] & free)
+            free[new] = False
+            reached += new.tolist()
+            left += [at] * len(new)
+            right += new.tolist()
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def _in_parts(members: DataFrame, texts: DataFrame):
+    """Deal the texts of each ``group`` so that any two of them meet: a task
+    gets one part of a group, or two."""
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / PART, F.sum("chars") / PART_CHARS, F.lit(1))).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+    dealt = members.join(sizes, "group").select("group", "node", part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return (dealt.join(texts, "node").select("group", "node", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "text")
+            .groupBy("group", "low", "high"))
+
+
+def _joining(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all similar texts of each group."""
+    def run(table: pa.Table) -> pa.Table:
+        left, right = _forest(similar(table["text"].combine_chunks()))
+        return pa.table({"a": table["node"].take(pa.array(left)), "b": table["node"].take(pa.array(right))})
+
+    return _in_parts(members, texts).applyInArrow(run, "a binary, b binary")
+
+
+def _counted(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``n_links``, how many texts of its group are similar to it."""
+    def run(table: pa.Table) -> pa.Table:
+        near, part = similar(table["text"].combine_chunks()), table["part"].to_numpy()
+        if table["low"][0] != table["high"][0]:  # those of one part meet elsewhere
+            near &= part[:, None] != part
+        return pa.table({"node": table["node"], "n": near.sum(1)})
+
+    return _in_parts(members, texts).applyInArrow(run, "node binary, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def _node() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def _members(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` and ``component`` of every row."""
+    return (docs.select("doc_id", _node().alias("node")).join(found, "node", "left")
+            .select("doc_id", "node", F.coalesce("component", "node").alias("component")))
+
+
+def _unsettled(crowded: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of groups whose texts are in several classes, with ``component``."""
+    held = crowded.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = held.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    return held.join(several.select("group"), "group", "left_semi")
+
+
+def _linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classes of the texts that have similar ones (``node``, ``component``),
+    and the length of every text with words (``node``, ``chars``)."""
+    sketches = save(_sketches(texts).dropDuplicates(["node"]), "near-sketches")
+    rows = save(_banded(sketches), "near-bands")
+    ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        found = save(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+        return save(_verified(pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                              .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")), "near-links")
+
+    links = verified(save(_neighbours(ordered), "near-pairs"))
+    found = save(components(links), "near-classes")
+    lengths = sketches.select("node", "chars")
+    full = rows.groupBy("band").count().where(F.col("count") > NEIGHBOURS + 1)
+    crowded = save(rows.join(full, "band", "left_semi").select(F.col("band").alias("group"), "node"), "near-crowded")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    rest = save(_unsettled(crowded, found).join(degrees, "node", "left"), "near-unsettled")
+    if not rest.isEmpty():
+        hubs = rest.groupBy("group").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("hub"))
+        pairs = rest.join(hubs, "group").where("component != hub.component").select(
+            F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        links = links.unionByName(verified(save(pairs, "near-pairs")))
+        found = save(components(links), "near-classes")
+        rest = save(_unsettled(crowded, found).join(lengths, "node"), "near-unsettled")
+        if not rest.isEmpty():
+            wanted = save(texts.join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+            found = save(components(links.unionByName(save(_joining(rest, wanted), "near-links"))), "near-classes")
+    return found, lengths
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id of its class) and ``n_links``,
-    the similar other texts found next to it, for every row.
+    the number of similar other texts, for every row.
 
     Texts are linked if their five-word shingles, counted with repeats, overlap
     by 0.8 or more; linked texts and exact copies share a class. A null text
     counts as empty. Texts without words are similar to nothing but their exact
     copies. A class whose ids are all null has a null class_id. Repeated rows
-    are copies. Only id and text are read; an empty table gives no rows."""
-    node = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    texts = docs.select(node.alias("node"), "text")
-    sketches = save(_sketches(texts).dropDuplicates(["node"]), "near-sketches")
-    rows = save(_banded(sketches), "near-bands")
-    ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
-    pairs = save(_neighbours(ordered), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = save(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
-    links = save(_verified(pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                           .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")), "near-links")
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    members = save(docs.select("doc_id", node.alias("node")).join(components(links), "node", "left").join(n_links, "node", "left")
-                   .select("doc_id", F.coalesce("component", "node").alias("component"),
-                           F.coalesce("n_links", F.lit(0)).alias("n_links")), "near-members")
+    are copies. Only id and text are read; an empty table gives no rows.
+
+    ``n_links`` takes a comparison of any two texts of a class, so its time
+    grows with the square of a class's distinct texts."""
+    texts = docs.select(_node().alias("node"), "text")
+    found, lengths = _linked(texts)
+    alike = save(texts.join(found, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+    n_links = _counted(found.withColumnRenamed("component", "group").join(lengths, "node"), alike)
+    members = save(_members(docs, found).join(n_links, "node", "left")
+                   .select("doc_id", "component", F.coalesce("n_links", F.lit(0)).alias("n_links")), "near-members")
     ids = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return members.join(ids, "component").select("doc_id", "class_id", "n_links")
 
@@ -220,6 +341,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns: one document of each class,
     that with the smallest id. Rows with a null id stay; of rows that repeat
     both id and text one stays."""
-    classes = duplicate_classes(docs.select("doc_id", "text"))
-    dropped = classes.where("doc_id != class_id").select("doc_id").distinct()
+    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))[0]), "near-members")
+    ids = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    dropped = members.join(ids, "component").where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
