@@ -104,6 +104,13 @@ def test_one_of_each_class_stays(spark):
     assert near_duplicates.without_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_text_stays_if_only_its_id_is_on_a_copy(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (1, text + " end"), (5, text), (5, "a text of its own")]
+    kept = near_duplicates.without_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 5] and "a text of its own" in {r.text for r in kept}
+
+
 def test_toxic_terms_are_learned_and_seen_through_disguise(spark):
     rng, rows = np.random.default_rng(4), []
     for i in range(600):  # invented words; "grumf" and words that begin with "zork" stand for insults

@@ -340,8 +340,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns: one document of each class,
     that with the smallest id. Rows with a null id stay; of rows that repeat
-    both id and text one stays."""
-    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))[0]), "near-members")
-    ids = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    dropped = members.join(ids, "component").where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    both id and text one stays. Rows that share an id but not their text are
+    documents of their own."""
+    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))[0]).where("doc_id IS NOT NULL"), "near-members")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    dropped = (members.join(first, "component").where("doc_id != first.doc_id OR node != first.node")
+               .select(F.col("doc_id").alias("_dropped_id"), F.col("node").alias("_dropped_node")).distinct())
+    same = (docs["doc_id"] == F.col("_dropped_id")) & (F.unhex(F.md5(F.coalesce(docs["text"], F.lit("")))) == F.col("_dropped_node"))
+    return docs.join(dropped, same, "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
