@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import url_filter
@@ -28,6 +29,17 @@ def test_best_vectors_equal_brute_force(spark, monkeypatch):
     assert top_k(df.limit(0), df).count() == 0
 
 
+def test_vectors_with_large_components_take_part(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3e6, 1.0]), (3, [-1e12, 2.0]), (4, [0.0, 5.0]), (5, [float("inf"), 1.0])]
+    df = spark.createDataFrame(rows, "id long, e array<double>").select("id", scaled(F.col("e")).alias("vector"))
+    got = [(r.vec_id, r.score) for r in top_k(df, df.where("id = 1")).orderBy("rank").collect()]
+    assert got == [(2, 3 * 10**6 << 16), (4, 0), (3, -10**12 << 16)]
+    # the score of 2 is too low for 64 bits, which matters only if it is asked for
+    assert [r.vec_id for r in top_k(df, df.where("id = 3"), k=2).orderBy("rank").collect()] == [4, 1]
+    with pytest.raises(Exception, match="too low for 64 bits"):
+        top_k(df, df.where("id = 3"), k=3).collect()
+
+
 def test_url_lists_are_exact_in_slices(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "SHARD_KEYS", 500)
     monkeypatch.setattr(url_filter, "SLICE_BYTES", 600)
