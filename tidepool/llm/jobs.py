@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import mixing, near_duplicates, sampled_pieces, toxicity, url_filter
+from tidepool.llm import mixing, near_duplicates, sampled_pieces, toxicity, url_filter, whitening
 from tidepool.llm import token_counts as counts
 from tidepool.llm.fingerprints import edit_report
+from tidepool.llm.storage import save
 from tidepool.llm.token_files import checked_tokens, token_folder, write_tokens
 from tidepool.llm.vector_search import scaled, top_k
 from tidepool.llm.warc import archived
@@ -86,3 +87,22 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages and list the records as read back."""
     return archived(_table(spark, tables_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding, scaled to whole numbers, along its four leading
+    components, with its exact squared distance from the mean (times the
+    squared number of distinct vectors)."""
+    vectors = save(_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled(F.col("embedding")).alias("vector")).where("vector IS NOT NULL"), "whitening-input")
+    model = whitening.fit(vectors, components=4)
+    sums = (vectors.select("vector").distinct().select(F.posexplode("vector").alias("at", "x"))
+            .groupBy("at").agg(F.sum(F.col("x").cast("decimal(38,0)"))).collect())  # one row per dimension
+    means = F.array(*[F.lit(int(total)).cast("long") for _, total in sorted(sums)])
+    apart = F.zip_with("vector", means, lambda x, s: (x * F.lit(model.count) - s) * (x * F.lit(model.count) - s))
+    white = whitening.whitened(vectors.select(F.struct("id", "vector").alias("id"), "vector"), model)
+    return (white.select(F.col("id.id").alias("vec_id"), F.col("id.vector").alias("vector"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), "whitened",
+                    F.get(F.array(*[F.lit(float(x)) for x in model.explained]), F.col("at")).alias("explained"),
+                    F.lit(model.error).alias("identity_error")))
