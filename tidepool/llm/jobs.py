@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import mixing, near_duplicates, sampled_pieces, toxicity, url_filter, whitening
+from tidepool.llm import mixing, near_duplicates, repeated_passages, sampled_pieces, toxicity, url_filter, whitening
 from tidepool.llm import token_counts as counts
 from tidepool.llm.fingerprints import edit_report
 from tidepool.llm.storage import save
@@ -106,3 +106,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), "whitened",
                     F.get(F.array(*[F.lit(float(x)) for x in model.explained]), F.col("at")).alias("explained"),
                     F.lit(model.error).alias("identity_error")))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones hold."""
+    left = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
