@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_TIME = r"^([01]\d|2[0-3]):([0-5]\d)(:([0-5]\d))?$"
+# \z is the end of the text; $ would also match before a final line break.
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_TIME = r"^([01]\d|2[0-3]):([0-5]\d)(:([0-5]\d))?\z"
 # A valid time with ":00" appended: keep the first HH:mm:ss, drop the padding.
 _TIME_PADDED = r"^(\d{2}:\d{2}:\d{2}).*$"
-_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _c(c) -> Column:

@@ -12,17 +12,21 @@ same tables as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.identity import content_hash
+from tidepool.operators.dedup import pick_per_key
 from tidepool.operators.ledger import JOB_COLUMNS, requeue, without_flag
 from tidepool.plans.bronze import REQUEST_ORDER, bronze_retry, fetched_pages, register_and_land
 from tidepool.plans.silver import DEFAULT_ENDPOINT, silver_load
 from tidepool.schemas import FAILED, LANDED_PARTITIONS
-from tidepool.sources.fetch import fetch_from_replies
+from tidepool.sources.fetch import Transport, api_url, fetch_from_replies, fetch_live
 from tidepool.store import TableStore
 
 LEDGER, OBJECTS, SILVER = "ingest_ledger", "landed_objects", "silver_event_state"
@@ -69,6 +73,37 @@ def ingest_run(store: TableStore, requests: DataFrame, replies: DataFrame, now,
     return silver
 
 
+def live_ingest(store: TableStore, requests: DataFrame, transport: Transport, api_key: str | None, now,
+                ingest_date: dt.date, deliveries: DataFrame | None = None,
+                sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send every request to the live API, ingest what comes back and report on
+    each request.
+
+    ``transport`` is called once per attempt, with the listing's URL, the
+    request's parameters and the key; the replies are saved before anything
+    reads them. A request that fails stops no other. The report has a row per
+    request: ``source_url``, ``calls``, ``outcome`` ("failed", "registered" if
+    this request gave its page's new ledger row, else "duplicate") and the
+    ``batch_id`` of the job that holds the page, null if the fetch failed."""
+    known = store.read(LEDGER).select("content_hash")
+    asked = requests.withColumn("source_url", api_url("source_system", "endpoint"))
+    replies = fetch_live(asked, lambda request: request["source_url"], transport, sleep, api_key)
+    ingest_run(store, requests, replies, now, ingest_date, deliveries=deliveries)
+
+    pages = store.read(FETCHED).where(F.col("content").isNotNull()).select("request_id", content_hash("content").alias("content_hash"))
+    pages = store.replace("fetched_hashes", pages.join(requests.select("request_id", "requested_at"), "request_id"))
+    new = pages.join(known, "content_hash", "left_anti")
+    first = pick_per_key(new, "content_hash", REQUEST_ORDER, last=False).select("request_id", F.lit(True).alias("_first"))
+    jobs = store.read(LEDGER).select("content_hash", "batch_id")
+    calls = replies.groupBy("request_id").agg(F.count("*").cast("int").alias("calls"))
+    outcome = (F.when(F.col("content_hash").isNull(), F.lit("failed")).when(F.col("_first"), F.lit("registered"))
+               .otherwise(F.lit("duplicate")))
+    report = (asked.select("request_id", "source_url").join(calls, "request_id")
+              .join(pages.drop("requested_at"), "request_id", "left").join(first, "request_id", "left")
+              .join(jobs, "content_hash", "left"))
+    return store.replace("request_outcomes", report.select("request_id", "source_url", "calls", outcome.alias("outcome"), "batch_id"))
+
+
 class Replay(NamedTuple):
     requeued: DataFrame
     silver: DataFrame

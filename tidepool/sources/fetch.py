@@ -19,8 +19,10 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from urllib.parse import quote, quote_plus
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -69,6 +71,7 @@ def canonical_json_bytes(body: bytes | None) -> bytes | None:
     """The JSON document in ``body`` written back canonically, or None."""
     if body is None:
         return None
+    sys.set_int_max_str_digits(0)  # whole numbers may be of any length
     try:
         return json.dumps(json.loads(body, parse_constant=_refused, parse_float=_number)).encode("utf-8")
     except (ValueError, UnicodeDecodeError, RecursionError):
@@ -130,25 +133,36 @@ Transport = Callable[[str, dict], tuple[int | None, bytes | None, str | None]]
 
 
 def fetch_live(requests: DataFrame, url_for: Callable[[dict], str], transport: Transport,
-               sleep: Callable[[float], None]) -> DataFrame:
+               sleep: Callable[[float], None], api_key: str | None = None, key_param: str = "apikey") -> DataFrame:
     """Call ``transport(url, params)`` from the executors for each request,
     following the retry policy, and return the replies it produced in the
     recorded-reply layout (feed them to ``fetch_from_replies``).
 
     ``transport`` returns (status, body, transport_error) and must not raise;
     ``sleep`` is injected so tests need not wait. The number of partitions of
-    ``requests`` bounds how many requests run at once.
+    ``requests`` bounds how many requests run at once. ``api_key`` is sent as
+    the parameter ``key_param`` and taken out of the errors that come back.
     """
+    secrets = [] if api_key is None else [api_key, quote(api_key, safe=""), quote_plus(api_key)]
+
+    def without_secrets(error: str | None) -> str | None:
+        if error is None:
+            return None
+        for secret in filter(None, secrets):
+            error = error.replace(secret, "***")
+        return re.sub(_SECRET, r"\1***", error)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
                 params = dict(rec.get("params") or {})
+                if api_key is not None:
+                    params[key_param] = api_key
                 url = url_for(rec)
                 for attempt in range(1, MAX_ATTEMPTS + 1):
                     status, body, err = transport(url, params)
-                    rows.append((rec["request_id"], attempt, status, body,
-                                 re.sub(_SECRET, r"\1***", err) if err else err))
+                    rows.append((rec["request_id"], attempt, status, body, without_secrets(err)))
                     ok = err is None and status is not None and 200 <= status < 300
                     if ok:
                         break
