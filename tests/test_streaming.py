@@ -2,14 +2,19 @@
 as one batch run over the same deliveries."""
 
 import datetime as dt
+import json
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tidepool.operators.ledger import fingerprinted, new_registrations
+from tidepool.schemas import ARRIVALS
 from tidepool.sources.objects import land_raw
 from tidepool.streaming import jobs as sj
+from tidepool.streaming.alerts import WATCHED, change_alerts
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 DAY = dt.date(2026, 7, 1)
@@ -81,3 +86,41 @@ def test_epochs_are_written_once_and_partial_attempts_ignored(spark, tmp_path):
     assert [tuple(r) for r in read_epochs(spark, root, schema).collect()] == [(1, 0)]
     write_epoch(spark.createDataFrame([(2,)], schema), root, 1)
     assert sorted(tuple(r) for r in read_epochs(spark, root, schema).collect()) == [(1, 0), (2, 1)]
+
+
+def test_change_alerts_survive_a_stop(spark, odd, feed, tmp_path):
+    source, arrivals = feed
+    table = spark.read.parquet(f"{odd}/silver_event_state.parquet")
+    files = sorted(Path(source).parent.glob("*.parquet"))
+    parts, whole = tmp_path / "parts", tmp_path / "whole"
+    parts.mkdir()
+    shutil.copy(files[0], parts)
+    out = tmp_path / "run"
+    change_alerts(spark, str(parts), table, str(out))
+    # as if the run had stopped after writing its alerts, before saying so
+    commits = out / "_checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for name in (last.name, f".{last.name}.crc"):
+        (commits / name).rename(tmp_path / name)
+    for file in files[1:]:
+        shutil.copy(file, parts)
+    resumed = change_alerts(spark, str(parts), table, str(out), files_per_batch=1)
+    once = change_alerts(spark, source, table, str(whole))
+    assert rows_of(resumed.collect()) == rows_of(once.collect()) and once.count() > 0
+
+
+def test_alerts_compare_each_row_with_the_one_before(spark, tmp_path):
+    """Made-up pages: a repeat, a content that comes first as another type, a null, a broken page."""
+    page = lambda *events: json.dumps({"_embedded": {"events": [
+        {"id": i, "dates": {"status": {"code": code}}} for i, code in events]}}).encode()
+    rows = [(1, "json", page(("a", "on"), ("b", "on"))), (2, "json", page(("a", "off"), ("a", None))),
+            (3, "json", page(("a", "on"), ("b", "on"))), (4, "csv", page(("b", "off"))), (5, "json", page(("b", "off"))),
+            (6, "json", b"{"), (7, "json", page(("b", None))), (7, "json", page(("b", None)))]
+    at = dt.datetime(2026, 1, 1)
+    spark.createDataFrame([(i, "s", "events", kind, "u", at, content) for i, kind, content in rows], ARRIVALS).write.parquet(str(tmp_path / "in"))
+    table = spark.createDataFrame([("a", "old")], "event_id string, status_code string")
+    table = table.select("event_id", *[F.col("status_code") if c == "status_code" else F.lit(None).cast("string").alias(c) for c in WATCHED])
+    got = change_alerts(spark, str(tmp_path / "in"), table, str(tmp_path / "out"))
+    assert sorted((r.arrival_id, r.pos, r.event_id, r.changed, r.status_code) for r in got.collect()) == [
+        (1, 0, "a", ["status_code"], "on"), (2, 0, "a", ["status_code"], "off"), (2, 1, "a", ["status_code"], None),
+        (7, 0, "b", ["status_code"], None)]

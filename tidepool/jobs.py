@@ -26,6 +26,7 @@ from tidepool.plans import silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
 from tidepool.sources import fetch, formats
 from tidepool.sources import objects as object_zone
+from tidepool.streaming import alerts
 from tidepool.streaming import jobs as streams
 from tidepool.store import TableStore, open_tables
 
@@ -691,3 +692,11 @@ def silver_history_scd2(spark, tables_dir):
     """Every version of each event with its span of validity, saved as a table."""
     store = store_for(spark, tables_dir, "silver_history_scd2")
     return store.replace("silver_history", history.silver_versions(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS)))
+
+
+def streaming_change_alerts(spark, tables_dir, files_per_batch: int | None = None, folder: str | None = None):
+    """Alerts on events whose status, date, time or venue a delivery changes."""
+    session.prepare(spark)
+    out = folder or session.new_run_dir(spark, "streaming_change_alerts")
+    return alerts.change_alerts(spark, _arrivals_stream_source(tables_dir), read(spark, tables_dir, "silver_event_state"),
+                                out, files_per_batch)
