@@ -20,6 +20,7 @@ BAD_JSON = "bad_json"
 NO_EVENTS = "no_events"
 NULL_ID = "null_id"
 BAD_CSV = "bad_csv"
+BAD_PARQUET = "bad_parquet"
 
 REASON_MESSAGES = {
     MISSING_BYTES: "payload bytes are missing",
@@ -28,6 +29,7 @@ REASON_MESSAGES = {
     NO_EVENTS: "_embedded.events is absent or not an array",
     NULL_ID: "an event has a null or absent id",
     BAD_CSV: "payload is not UTF-8 text",
+    BAD_PARQUET: "payload is not a readable Parquet file of the expected columns",
 }
 
 EVENTS_PATH = "$._embedded.events"

@@ -33,6 +33,10 @@ from tidepool.store import TableStore, open_tables
 NOW = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 INGEST_DATE = dt.date(2026, 7, 1)
 EVENTS = "events"
+#: When jobs left in processing are released, after the window's close.
+RESTARTED = dt.datetime(2026, 7, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
+#: Changed ledger rows, appended since the ledger's snapshot.
+SEGMENTS = "ledger_segments"
 
 TABLES = ("arrivals", "ingest_ledger", "landed_objects", "silver_event_state", "event_staging",
           "fetch_requests", "fetch_replies", "ledger_segments")
@@ -656,15 +660,35 @@ def ledger_compaction(spark, tables_dir, store: TableStore | None = None):
     """Fold the ledger's appended segments into one snapshot and return it.
 
     The snapshot is saved before the folded segments leave the segment table,
-    so a stop in between only means that they are folded again."""
+    so a stop in between only means that they are folded again. Segments that
+    another job appends meanwhile stay."""
     store = store or store_for(spark, tables_dir, "ledger_compaction")
-    segments = store.read("ledger_segments")
+    version = store.version(SEGMENTS)
+    segments = store.read(SEGMENTS, version)
     ledger = store.replace(pipeline.LEDGER, history.compacted_ledger(store.read(pipeline.LEDGER), segments))
-    folded = segments.select("segment_id").distinct()
-    store.replace("ledger_segments", store.read("ledger_segments").join(folded, "segment_id", "left_anti"))
+    store.replace(SEGMENTS, segments.limit(0), version)
     return ledger
 
 
+def current_ledger(store: TableStore) -> DataFrame:
+    """The ledger with its appended segments folded in, for listings."""
+    return history.compacted_ledger(store.read(pipeline.LEDGER), store.read(SEGMENTS))
+
+
+def release_stuck_jobs(spark, tables_dir, now: dt.datetime = RESTARTED, limit_seconds: int = 3600,
+                       store: TableStore | None = None):
+    """Free the jobs that a crash left in processing, by appending their changed
+    rows to the ledger as a new segment; returns it, empty if no job is stuck."""
+    store = store or store_for(spark, tables_dir, "release_stuck_jobs")
+    last = store.read(SEGMENTS).agg(F.max("segment_id")).first()[0]
+    rows = history.released_jobs(current_ledger(store), now, limit_seconds)
+    segment = store.replace("released_jobs", rows.select(
+        F.lit((last or 0) + 1).cast("long").alias("segment_id"), F.lit(now).cast("timestamp").alias("appended_at"), "*"))
+    if not segment.isEmpty():
+        store.append(SEGMENTS, segment)
+    return segment
+
+
 def ledger_rebuild(spark, tables_dir):
     """Recreate a lost ledger from the stored raw objects, ready for loading."""
     store = store_for(spark, tables_dir, "ledger_rebuild")

@@ -6,7 +6,7 @@ where they are read and move only metadata through shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.identity import byte_size, content_hash
@@ -201,14 +201,19 @@ def retry_backlog(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("jobs"), F.min("created_at").alias("oldest"))
 
 
+def is_stuck(stage: str, now, limit_seconds: int) -> Column:
+    """Whether a job's stage has been processing for longer than the limit."""
+    start = F.col(f"{stage}_started_at")
+    late = start < F.lit(now).cast("timestamp") - F.make_interval(secs=F.lit(limit_seconds))
+    return (F.col(f"{stage}_status") == PROCESSING) & (start.isNull() | late)
+
+
 def stuck_jobs(ledger: DataFrame, now, limit_seconds: int = 3600) -> DataFrame:
     ts = F.lit(now).cast("timestamp")
     parts = []
     for stage in ("bronze", "silver"):
         start = F.col(f"{stage}_started_at")
-        cond = (F.col(f"{stage}_status") == PROCESSING) & (
-            start.isNull() | (start < ts - F.make_interval(secs=F.lit(limit_seconds))))
-        parts.append(ledger.where(cond).select(
+        parts.append(ledger.where(is_stuck(stage, now, limit_seconds)).select(
             "ingestion_id", F.lit(stage).alias("stage"), start.alias("started_at"),
             floor_seconds(start, ts).alias("age_seconds")))
     return parts[0].unionByName(parts[1])

@@ -18,7 +18,8 @@ from tidepool.functions.payload import text_at
 from tidepool.operators.dedup import pick_per_key
 from tidepool.operators.envelope import EVENT
 from tidepool.operators.joins import sized
-from tidepool.plans.audits import event_status_history
+from tidepool.operators.ledger import reset
+from tidepool.plans.audits import event_status_history, is_stuck
 from tidepool.plans.silver import DEFAULT_ENDPOINT, JOB_META, ORDER, classify, exploded_with_reason, good_rows
 from tidepool.schemas import COMPLETED, LEDGER, LEDGER_COLUMNS, PENDING, SILVER_COLUMNS, SILVER_KEY
 from tidepool.sources.objects import read_raw
@@ -37,6 +38,12 @@ def compacted_ledger(ledger: DataFrame, segments: DataFrame) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS).unionByName(newest.select(*LEDGER_COLUMNS))
 
 
+def released_jobs(ledger: DataFrame, now, limit_seconds: int = 3600) -> DataFrame:
+    """The ledger rows of jobs left in processing, back to pending in both stages."""
+    stuck = is_stuck("bronze", now, limit_seconds) | is_stuck("silver", now, limit_seconds)
+    return reset(ledger.where(stuck)).select(*LEDGER_COLUMNS)
+
+
 def rebuilt_ledger(objects: DataFrame) -> DataFrame:
     """A ledger made from the raw objects alone: one job per distinct content,
     stored already and waiting for its silver load. The earliest object of a

@@ -15,9 +15,12 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Header fields of stored CSV event pages, in file order.
 CSV_FIELDS = ("eventId", "eventName", "venueId", "localDate", "localTime", "statusCode", "priceCode")
@@ -67,6 +70,41 @@ def scan_csv(payloads: DataFrame, fields: tuple[str, ...] = CSV_FIELDS,
     return payloads.select(*keep, "content").mapInPandas(run, out_schema)
 
 
+def scan_parquet_payloads(payloads: DataFrame, fields: T.StructType, keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
+    """One row per record of each Parquet payload: ``keep`` columns,
+    ``record_no`` (1-based), ``fields`` by name and ``error``.
+
+    A payload is read one row group at a time. A field it lacks is null. A
+    payload that can't be read, or holds values that don't fit a field's type,
+    ends in a row with an ``error`` and no record; rows read before it remain,
+    so callers drop the payload as a whole. Null payloads give no rows."""
+    schema = T.StructType([payloads.schema[k] for k in keep] + [T.StructField("record_no", T.LongType()), *fields.fields,
+                                                                T.StructField("error", T.StringType())])
+    types = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
+
+    def rows(kept: pa.RecordBatch, n: int, **given: pa.Array) -> pa.RecordBatch:
+        same = {k: pa.repeat(kept.column(k)[0], n) for k in keep}
+        return pa.RecordBatch.from_arrays(
+            [{**same, **given}.get(c, pa.nulls(n)).cast(t) for c, t in types.items()], names=list(types))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, content in enumerate(batch.column("content")):
+                if not content.is_valid:
+                    continue
+                kept, before = batch.slice(i, 1), 0
+                try:
+                    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+                    found = [c for c in fields.names if c in file.schema_arrow.names]
+                    for part in file.iter_batches(10_000, columns=found):
+                        number = pa.array(range(before + 1, before + len(part) + 1))
+                        yield rows(kept, len(part), record_no=number, **dict(zip(part.schema.names, part.columns)))
+                        before += len(part)
+                except (pa.ArrowException, OSError) as exc:
+                    yield rows(kept, 1, error=pa.array([type(exc).__name__]))
+    return payloads.select(*keep, "content").mapInArrow(run, schema)
+
+
 def count_records_bytes(content: bytes | None, file_type: str | None) -> tuple[int | None, str | None]:
     """(records, error) for CSV or Parquet bytes."""
     if content is None:
@@ -76,7 +114,6 @@ def count_records_bytes(content: bytes | None, file_type: str | None) -> tuple[i
             _, records = csv_records(bytes(content).decode("utf-8"))
             return len(records), None
         if file_type == "parquet":
-            import pyarrow.parquet as pq
             return pq.ParquetFile(io.BytesIO(bytes(content))).metadata.num_rows, None
     except Exception as exc:  # any reader failure fails this payload only
         return None, f"cannot read {file_type}: {type(exc).__name__}"

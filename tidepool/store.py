@@ -6,7 +6,9 @@ numbered folder under the table's folder and becomes visible only once
 Spark's commit marker (``_SUCCESS``) is there:
 
 * ``NNNNNN-snap`` holds the whole table (a rewrite such as an upsert);
-* ``NNNNNN-append`` holds rows added since the previous segment.
+* ``NNNNNN-append`` holds rows added since the previous segment;
+* ``NNNNNN-snap-...`` stands for everything up to segment NNNNNN, so that rows
+  appended while it was written still count.
 
 A table reads as its newest snapshot (or the starting table it was opened
 with) plus every later append. A job stopped half-way leaves a folder
@@ -16,6 +18,7 @@ number. This assumes one writer per table at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +56,7 @@ class TableStore:
         out = []
         for st in fs.listStatus(p):
             seg = st.getPath().getName()
-            num, _, kind = seg.partition("-")
+            num, kind = (seg.split("-") + [""])[:2]
             if not num.isdigit() or kind not in (SNAP, APPEND):
                 continue
             path = st.getPath().toString()
@@ -79,12 +82,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._segments(name)) or name in self.base
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of its newest snapshot plus later appends.
+    def version(self, name: str) -> int:
+        """The number of the table's newest segment, 0 if it has none."""
+        return max((num for num, _, _ in self._segments(name)), default=0)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as of its newest snapshot plus later appends, or as it was
+        at an earlier ``version``.
 
         All appends after the snapshot are read by a single multi-path scan,
         so the plan does not grow with the number of segments."""
-        segs = self._segments(name)
+        segs = [s for s in self._segments(name) if version is None or s[0] <= version]
         snaps = [s for s in segs if s[1] == SNAP]
         start = snaps[-1][0] if snaps else -1
         if snaps:
@@ -114,8 +122,9 @@ class TableStore:
         return max(nums, default=0) + 1
 
     def _write(self, name: str, df: DataFrame, kind: str,
-               partition_by: Sequence[str] = ()) -> str:
-        path = f"{self.root}/{name}/{self._next(name):06d}-{kind}"
+               partition_by: Sequence[str] = (), version: int | None = None) -> str:
+        folder = f"{self._next(name):06d}-{kind}" if version is None else f"{version:06d}-{kind}-{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{folder}"
         schema = self.schemas.get(name)
         if schema is not None:
             df = df.select(*schema.fieldNames())
@@ -138,9 +147,11 @@ class TableStore:
             self._write(name, self.spark.createDataFrame([], schema), SNAP)
         return self.read(name)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the whole new content of the table; return it re-read."""
-        self._write(name, df, SNAP)
+    def replace(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the whole new content of the table; return it re-read.
+        With ``version``, it replaces the table as it was then: rows appended
+        since are kept."""
+        self._write(name, df, SNAP, version=version)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
