@@ -1,14 +1,16 @@
 """Token counts, token files and sampled pieces against the tokenizers' own output."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidepool.llm.sampled_pieces import decoded, sampled_pieces
 from tidepool.llm.token_counts import token_counts
-from tidepool.llm.token_files import checked_tokens, read_tokens, token_folder, write_tokens
+from tidepool.llm.token_files import WordEncoder, checked_tokens, read_tokens, token_folder, write_tokens
 
 # Invented texts that mix scripts, spaces and strings that look like tokens.
 TEXTS = [None, "", " ", "a", "  two  spaces ", "▁ marked ▁", "don't <s> </s> <0x0A> <|endoftext|>", "日本語 😀 é e\u0301",
@@ -50,6 +52,16 @@ def test_token_files_hold_what_the_library_gives(docs):
     assert [r.tokens for r in some] == [tokenizer.encode(TEXTS[7], add_special_tokens=False).ids + [1]]
 
 
+def test_every_letter_is_encoded_with_the_marks_after_it():
+    with open(model("word_bpe_49k.json"), "rb") as f:
+        encoder = WordEncoder(f.read())
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha()]
+    texts = [f"{c}, al{c}. {c}.," for c in letters]
+    ids, ends = encoder(pa.array(texts))
+    want = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [texts[i] for i, e in enumerate(want) if e.ids != ids[ends[i]:ends[i + 1]].tolist()] == []
+
+
 def test_damaged_frames_are_noticed(tmp_path):
     import pyarrow as pa
     from tidepool.llm.token_files import FrameReader, FrameWriter

@@ -107,6 +107,7 @@ class WordEncoder:
         self.by_word = one + one == both
         #: Whether commas and full stops after a letter are tokens of their own.
         self.by_mark = self._plain(["ab.,"])[0] == one + self._plain([".,"])[0]
+        self.apart: dict[str, bool] = {}
         self.letters = self._letters()
         self.known: dict[str, bytes] = {}
 
@@ -119,13 +120,26 @@ class WordEncoder:
         steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         if None in steps:
             return {}
-        pieces = lambda text: [p for p, _ in steps[1].pre_tokenize_str(steps[0].normalize_str(text))]
+        pieces = self._pieces
         found = {c: pieces(c) for c in map(chr, range(0x250)) if c.isalpha()}
         table = {ord(c): p[0] for c, p in found.items() if len(p) == 1}
         word = "".join(map(chr, table))
         special = any(set(t.content) <= set(word) for t in self.tokenizer.get_added_tokens_decoder().values())
         return table if not special and pieces(word) == ["".join(table.values())] else {}
 
+    def _pieces(self, text: str) -> list[str]:
+        """The parts of a text that the tokenizer merges on their own."""
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return [p for p, _ in cut.pre_tokenize_str(normal.normalize_str(text) if normal else text)] if cut else [text]
+
+    def _keeps_apart(self, letter: str) -> bool:
+        """Whether marks after the letter are parts of their own. They aren't
+        where the letter ends in a combining sign once it is normalised."""
+        if letter not in self.apart:
+            alone = self._pieces(letter)
+            self.apart[letter] = all(self._pieces(letter + mark) == alone + self._pieces(mark) for mark in ",.")
+        return self.apart[letter]
+
     def _learn(self, words: list[str]) -> None:
         """Add the ids of words to ``known``."""
         letters, merge, rest = set(map(chr, self.letters)), self.tokenizer.model.tokenize, []
@@ -153,7 +167,7 @@ class WordEncoder:
         marked = {}
         new = {w for w in words if w not in known}
         if self.by_mark:
-            marked = {w: bare for w in new if w[-1:] in (",", ".") and (bare := w.rstrip(",."))[-1:].isalpha()}
+            marked = {w: bare for w in new if w[-1:] in (",", ".") and (bare := w.rstrip(",."))[-1:].isalpha() and self._keeps_apart(bare[-1])}
             new -= marked.keys()
             new.update(p for w, bare in marked.items() for p in (bare, w[len(bare):]) if p not in known)
         self._learn(list(new))
