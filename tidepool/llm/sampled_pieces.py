@@ -28,7 +28,7 @@ from tidepool.llm.storage import per_process
 from tidepool.llm.words import mixed, slices, spaced_units
 
 #: Bytes of text sampled at once; bounds the lattice held in memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -62,12 +62,13 @@ def _filesystem(path: str):
 
 
 def per_process(data: bytes, make: Callable[[bytes], object]):
-    """``make(data)``, kept while the Python worker lives.
+    """``make(data)``, kept by the Python worker until it makes another.
 
     Functions travel to executors by value, so module variables start afresh
     with each task; a tokenizer and its word cache are worth keeping longer."""
     kept = sys.__dict__.setdefault("_tidepool_kept", {})
     key = (make.__qualname__, hashlib.sha256(data).digest())
     if key not in kept:
+        kept.clear()
         kept[key] = make(data)
     return kept[key]
