@@ -56,29 +56,45 @@ def test_extended_copies_join_the_text_they_extend(spark, monkeypatch):
     rows = spark.createDataFrame(list(enumerate([*texts, base])), "doc_id long, text string")
     got = near_duplicates.duplicate_classes(rows).collect()
     assert len(got) == 1001 and {r.class_id for r in got} == {0}
-    assert all(r.n_links == (1000 if r.doc_id == 1000 else 1) for r in got)
 
 
-def test_groups_without_a_hub_are_joined_and_counted(spark, monkeypatch):
+def test_texts_of_different_components_meet_on_their_rarest_shingles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART", 7)
     rng, texts = np.random.default_rng(6), []
-    for _ in range(60):
-        words = [f"w{i}" for i in range(300)]
-        for at in rng.integers(0, 300, int(rng.integers(3, 9))):
+    for size in rng.integers(100, 330, 80):
+        words = [f"w{i}" for i in range(size)]
+        for at in rng.integers(0, size, int(rng.integers(1, 9))):
             words[at] = f"new{rng.integers(1 << 30)}"
         texts.append(" ".join(words + words[:30]))
     bags = [shingles(t) for t in texts]
-    near = np.array([[i != j and similarity(a, b) >= 0.8 for j, b in enumerate(bags)] for i, a in enumerate(bags)])
-    assert (near_duplicates.similar(pa.array(texts)) == near).all()
-    table = spark.createDataFrame([(0, str(i).encode(), len(t), t) for i, t in enumerate(texts)], "group long, node binary, chars long, text string")
-    members, held = table.select("group", "node", "chars"), table.select("node", "text")
-    assert {int(r.node): r.n_links for r in near_duplicates._counted(members, held).collect()} == dict(enumerate(near.sum(1)))
-    label = np.arange(60)
-    for r in near_duplicates._joining(members, held).collect():
-        a, b = int(r.a), int(r.b)
-        assert near[a, b]
-        label[label == label[b]] = label[a]
-    assert all(label[i] == label[j] for i, j in zip(*np.nonzero(near)))
+    node = [hashlib.md5(t.encode()).digest() for t in texts]
+    bits = np.packbits((near_duplicates.signatures(80, *near_duplicates.bags(pa.array(texts))) & np.uint64(1)).astype(np.uint8), axis=1)
+    rows = [(node[i], node[i % 5], bits[i].tobytes(), t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "node binary, component binary, bits binary, text string")
+    found = {(bytes(r.a), bytes(r.b)) for r in near_duplicates._across(table).collect()}
+    near = {tuple(sorted((node[i], node[j]))) for i in range(80) for j in range(i) if i % 5 != j % 5 and similarity(bags[i], bags[j]) >= 0.8}
+    assert len(near) > 50 and near <= found
+
+
+def test_a_family_of_thousands_loses_no_link(spark):
+    rng, texts = np.random.default_rng(8), []
+    base = [f"w{i}" for i in range(150)]
+    for _ in range(3000):  # half of the copies are too far from the base, but may be near each other
+        words = list(base)
+        for at in rng.integers(0, 150, int(rng.integers(1, 10))):
+            words[at] = f"new{rng.integers(6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = np.array([r.class_id for r in near_duplicates.duplicate_classes(docs).orderBy("doc_id").collect()])
+    row, shingle, count = near_duplicates.bags(pa.array(texts))
+    assert count.max() == 1
+    _, column = np.unique(shingle, return_inverse=True)
+    held = np.zeros((len(texts), column.max() + 1), np.float32)
+    held[row, column] = 1
+    shared, size = held @ held.T, held.sum(1)
+    left, right = np.nonzero(shared / (size[:, None] + size - shared) >= 0.8)
+    assert (got[left] == got[right]).all()
+    assert len(set(got)) > 1
 
 
 def test_signatures_estimate_weighted_overlap():

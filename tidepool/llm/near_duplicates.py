@@ -14,10 +14,11 @@ a text is compared with the ones just before it that share the band's first
 registers: the sort puts those next to it that agree longest. Pairs are then
 verified by their exact multiset overlap and joined into classes.
 
-That settles most groups with few comparisons. Where texts of one group are
-still in several classes, all are compared with the group's hub, the text with
-the most links, and where that doesn't join them either, each with every other.
-Groups are cut into parts for that, so no task ever holds a whole large group.
+That settles most groups with few comparisons. The texts of bands that still
+hold several classes meet again on their rarest shingles: two texts that overlap
+by 0.8 must share one of those, while texts that only have a common passage
+seldom do. Hashes and sketches suffice for that, and only texts outside the
+largest class of a shingle are compared with the others.
 """
 
 from __future__ import annotations
@@ -38,8 +39,10 @@ REGISTERS, BANDS, NEIGHBOURS = 128, 20, 3
 #: 128 one-bit registers estimate a similarity to within 0.05; pairs estimated
 #: at 0.25 below the threshold aren't verified.
 SLACK = 0.25
-#: Texts and characters in a part of a group; two parts are compared at a time.
-PART, PART_CHARS = 1000, 8 << 20
+#: Differing bits of two sketches above which a pair isn't verified.
+APART = int((1 - (SIMILARITY - SLACK)) / 2 * REGISTERS)
+#: Buckets in which tokens are counted, and texts in a part of a token's list.
+BUCKETS, PART = 1 << 18, 20_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -152,8 +155,6 @@ def _banded(sketches: DataFrame) -> DataFrame:
 
 def _neighbours(rows: DataFrame) -> DataFrame:
     """Likely similar pairs among neighbours in partitions sorted by band."""
-    most = int((1 - (SIMILARITY - SLACK)) / 2 * REGISTERS)
-
     def run(batches):
         held = None
         for batch in batches:
@@ -166,7 +167,7 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             for back in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(known, back), len(table))
                 at = at[band[at] == band[at - back]]
-                near = np.bitwise_count(bits[at] ^ bits[at - back]).sum(1) <= most
+                near = np.bitwise_count(bits[at] ^ bits[at - back]).sum(1) <= APART
                 left.append(at[near] - back)
                 right.append(at[near])
             node = table["node"].combine_chunks()
@@ -195,74 +196,80 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
-def similar(text: pa.Array) -> np.ndarray:
-    """Which of the texts are similar to which others, as a square matrix."""
+def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members of each text's multiset as (row, token, bucket): the n-th
+    repeat of a shingle is a token of its own."""
     row, shingle, count = bags(text)
-    own = np.repeat(np.arange(len(row)), count)  # the n-th repeat of a shingle is a member of its own
+    own = np.repeat(np.arange(len(row)), count)
     nth = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
-    row = row[own]
-    _, column, texts = np.unique(mixed(shingle[own] + nth.astype(np.uint64) * _ODD[2]), return_inverse=True, return_counts=True)
-    size = np.bincount(row, minlength=len(text))
-    common = texts > 1
-    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    order = np.argsort(column)
-    row, column = row[order], column[order]
-    shared = np.zeros((len(text), len(text)), np.float32)
-    for start in range(0, int(common.sum()), 4096):
-        at = slice(*np.searchsorted(column, [start, start + 4096]))
-        held = np.zeros((len(text), 4096), np.float32)
-        held[row[at], column[at] - start] = 1
-        shared += held @ held.T
-    out = shared / np.maximum(size[:, None] + size - shared.astype(np.float64), 1) >= SIMILARITY
-    np.fill_diagonal(out, False)
-    return out
-
+    token = mixed(shingle[own] + nth.astype(np.uint64) * _ODD[2])
+    return row[own], token, (token % np.uint64(BUCKETS)).astype(np.int64)
 
-def _forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what ``near`` joins, one fewer than texts at most."""
-    left, right, free = [], [], np.ones(len(near), bool)
-    for start in range(len(near)):
-        reached = [start] if free[start] else []
-        free[start] = False
-        while reached:
-            at = reached.pop()
-            new = np.flatnonzero(near[at] & free)
-            free[new] = False
-            reached += new.tolist()
-            left += [at] * len(new)
-            right += new.tolist()
-    return np.array(left, np.int64), np.array(right, np.int64)
 
+def rarest(rows: int, row: np.ndarray, token: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which tokens are among their text's rarest, how many tokens of the text
+    are at least as common, and the size of the text.
 
-def _in_parts(members: DataFrame, texts: DataFrame):
-    """Deal the texts of each ``group`` so that any two of them meet: a task
-    gets one part of a group, or two."""
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / PART, F.sum("chars") / PART_CHARS, F.lit(1))).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
-    dealt = members.join(sizes, "group").select("group", "node", part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    return (dealt.join(texts, "node").select("group", "node", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "text")
-            .groupBy("group", "low", "high"))
+    Two texts that overlap by 0.8 or more share one of those: at most a fifth of
+    a text's tokens can be missing from the other, and all texts rank tokens alike."""
+    size = np.bincount(row, minlength=rows)
+    order = np.lexsort((token, common, row))
+    rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    needed = np.ceil(SIMILARITY * size - 1e-9).astype(np.int64)
+    kept = rank <= (size - needed)[row[order]]
+    chosen = order[kept]
+    return chosen, size[row[chosen]] - rank[kept], size[row[chosen]]
 
 
-def _joining(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that join all similar texts of each group."""
-    def run(table: pa.Table) -> pa.Table:
-        left, right = _forest(similar(table["text"].combine_chunks()))
-        return pa.table({"a": table["node"].take(pa.array(left)), "b": table["node"].take(pa.array(right))})
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """How many tokens fall into each of a fixed number of buckets."""
+    def run(batches):
+        total = np.zeros(BUCKETS, np.int64)
+        for _, text in slices(batches, "text", 4 << 20):
+            total += np.bincount(_tokens(text)[2], minlength=BUCKETS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(BUCKETS, np.int64)
+    out[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    return out
 
-    return _in_parts(members, texts).applyInArrow(run, "a binary, b binary")
 
+def _across(texts: DataFrame) -> DataFrame:
+    """Likely similar pairs among texts of different components.
 
-def _counted(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``n_links``, how many texts of its group are similar to it."""
-    def run(table: pa.Table) -> pa.Table:
-        near, part = similar(table["text"].combine_chunks()), table["part"].to_numpy()
-        if table["low"][0] != table["high"][0]:  # those of one part meet elsewhere
-            near &= part[:, None] != part
-        return pa.table({"node": table["node"], "n": near.sum(1)})
+    ``texts`` has node, component, bits and text. Texts meet on their rarest
+    tokens, as hashes. Only those outside a token's largest component are
+    compared with the rest, so a family that is joined already costs nothing."""
+    sent = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
 
-    return _in_parts(members, texts).applyInArrow(run, "node binary, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
+    def run(batches):
+        for batch, text in slices(batches, "text", 4 << 20):
+            row, token, bucket = _tokens(text)
+            kept, left, size = rarest(len(text), row, token, sent.value[bucket])
+            own = pa.array(row[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(token[kept].view(np.int64)), *(batch.column(i).take(own) for i in range(4)), pa.array(left), pa.array(size)],
+                ["token", "node", "component", "high", "low", "left", "size"])
+
+    half = [F.conv(F.hex(F.substring("bits", at, 8)), 16, -10).cast("long").alias(name) for at, name in ((1, "high"), (9, "low"))]
+    met = save(texts.select("node", F.xxhash64("component").alias("component"), *half, "text").mapInArrow(
+        run, "token long, node binary, component long, high long, low long, left long, size long"), "near-tokens")
+    held = met.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.max(F.struct("n", "component"))["component"].alias("top"), F.count("*").alias("several"),
+        F.ceil(F.sum("n") / PART).cast("int").alias("parts")).where("several > 1")
+    met = save(met.join(held, "token"), "near-tokens")
+    # a token's texts are dealt into parts, and each outsider meets all of them
+    members = met.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    outsiders = met.where("component != top").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    apart = F.bit_count(F.col("o.high").bitwiseXOR(F.col("m.high"))) + F.bit_count(F.col("o.low").bitwiseXOR(F.col("m.low")))
+    # from the first token that two similar texts share, both have enough left to share
+    shared = F.lit(SIMILARITY / (1 + SIMILARITY)) * (F.col("o.size") + F.col("m.size")) - 1e-6
+    near = (F.col("o.component") != F.col("m.component")) & (apart <= APART) & (F.least("o.left", "m.left") >= shared)
+    same = (F.col("o.token") == F.col("m.token")) & (F.col("o.part") == F.col("m.part"))
+    return outsiders.alias("o").join(members.alias("m"), same & near).select(
+        F.least("o.node", "m.node").alias("a"), F.greatest("o.node", "m.node").alias("b")).distinct()
 
 
 def _node() -> Column:
@@ -275,16 +282,8 @@ def _members(docs: DataFrame, found: DataFrame) -> DataFrame:
             .select("doc_id", "node", F.coalesce("component", "node").alias("component")))
 
 
-def _unsettled(crowded: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of groups whose texts are in several classes, with ``component``."""
-    held = crowded.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = held.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    return held.join(several.select("group"), "group", "left_semi")
-
-
-def _linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classes of the texts that have similar ones (``node``, ``component``),
-    and the length of every text with words (``node``, ``chars``)."""
+def _linked(texts: DataFrame) -> DataFrame:
+    """Classes of the texts that have similar ones (``node``, ``component``)."""
     sketches = save(_sketches(texts).dropDuplicates(["node"]), "near-sketches")
     rows = save(_banded(sketches), "near-bands")
     ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
@@ -297,44 +296,29 @@ def _linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     links = verified(save(_neighbours(ordered), "near-pairs"))
     found = save(components(links), "near-classes")
-    lengths = sketches.select("node", "chars")
-    full = rows.groupBy("band").count().where(F.col("count") > NEIGHBOURS + 1)
-    crowded = save(rows.join(full, "band", "left_semi").select(F.col("band").alias("group"), "node"), "near-crowded")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    rest = save(_unsettled(crowded, found).join(degrees, "node", "left"), "near-unsettled")
-    if not rest.isEmpty():
-        hubs = rest.groupBy("group").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("hub"))
-        pairs = rest.join(hubs, "group").where("component != hub.component").select(
-            F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-        links = links.unionByName(verified(save(pairs, "near-pairs")))
-        found = save(components(links), "near-classes")
-        rest = save(_unsettled(crowded, found).join(lengths, "node"), "near-unsettled")
-        if not rest.isEmpty():
-            wanted = save(texts.join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
-            found = save(components(links.unionByName(save(_joining(rest, wanted), "near-links"))), "near-classes")
-    return found, lengths
+    shared = rows.groupBy("band").count().where("count > 1")
+    held = save(rows.join(shared, "band", "left_semi").select("band", "node").join(found, "node", "left")
+                .select("band", "node", F.coalesce("component", "node").alias("component")), "near-groups")
+    several = held.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    rest = save(held.join(several, "band", "left_semi").select("node", "component").distinct(), "near-unsettled")
+    if rest.isEmpty():
+        return found
+    wanted = save(texts.join(rest, "node").dropDuplicates(["node"]).join(sketches.select("node", "bits"), "node"), "near-texts")
+    more = verified(save(_across(wanted), "near-pairs"))
+    return save(components(links.unionByName(more)), "near-classes")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` (the smallest id of its class) and ``n_links``,
-    the number of similar other texts, for every row.
+    """``doc_id`` and ``class_id`` (the smallest id of its class) for every row.
 
     Texts are linked if their five-word shingles, counted with repeats, overlap
     by 0.8 or more; linked texts and exact copies share a class. A null text
     counts as empty. Texts without words are similar to nothing but their exact
     copies. A class whose ids are all null has a null class_id. Repeated rows
-    are copies. Only id and text are read; an empty table gives no rows.
-
-    ``n_links`` takes a comparison of any two texts of a class, so its time
-    grows with the square of a class's distinct texts."""
-    texts = docs.select(_node().alias("node"), "text")
-    found, lengths = _linked(texts)
-    alike = save(texts.join(found, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
-    n_links = _counted(found.withColumnRenamed("component", "group").join(lengths, "node"), alike)
-    members = save(_members(docs, found).join(n_links, "node", "left")
-                   .select("doc_id", "component", F.coalesce("n_links", F.lit(0)).alias("n_links")), "near-members")
+    are copies. Only id and text are read; an empty table gives no rows."""
+    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))).select("doc_id", "component"), "near-members")
     ids = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return members.join(ids, "component").select("doc_id", "class_id", "n_links")
+    return members.join(ids, "component").select("doc_id", "class_id")
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
@@ -342,7 +326,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     that with the smallest id. Rows with a null id stay; of rows that repeat
     both id and text one stays. Rows that share an id but not their text are
     documents of their own."""
-    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))[0]).where("doc_id IS NOT NULL"), "near-members")
+    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))).where("doc_id IS NOT NULL"), "near-members")
     first = members.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
     dropped = (members.join(first, "component").where("doc_id != first.doc_id OR node != first.node")
                .select(F.col("doc_id").alias("_dropped_id"), F.col("node").alias("_dropped_node")).distinct())
