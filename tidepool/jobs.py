@@ -21,7 +21,7 @@ from tidepool.functions import identity, naming
 from tidepool.operators import envelope, writes
 from tidepool.operators import ledger as ledger_ops
 from tidepool.operators import schema as schema_ops
-from tidepool.plans import audits, bronze, drift, history, loading, pipeline
+from tidepool.plans import audits, bronze, corrections, drift, history, loading, pipeline
 from tidepool.plans import silver as silver_plan
 from tidepool.schemas import LANDED, LANDED_PARTITIONS, LEDGER, SILVER
 from tidepool.sources import fetch, formats
@@ -176,9 +176,7 @@ def arrivals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read(spark, tables_dir, "arrivals"), NOW, INGEST_DATE,
                                    bronze.ARRIVAL_ORDER, storable_only=True)
     store.append(pipeline.OBJECTS, reg.new_objects, partition_by=LANDED_PARTITIONS)
-    ledger = store.replace(pipeline.LEDGER, reg.ledger)
-    reg.release()
-    return ledger
+    return store.replace(pipeline.LEDGER, reg.ledger)
 
 
 def duplicate_triage(spark: SparkSession, tables_dir: str,
@@ -724,3 +722,60 @@ def streaming_change_alerts(spark, tables_dir, files_per_batch: int | None = Non
     out = folder or session.new_run_dir(spark, "streaming_change_alerts")
     return alerts.change_alerts(spark, _arrivals_stream_source(tables_dir), read(spark, tables_dir, "silver_event_state"),
                                 out, files_per_batch)
+
+
+# -- corrections from stored pages -------------------------------------------
+
+def withdraw_source(spark, tables_dir, source_system: str = "boxline", store: TableStore | None = None):
+    """Take a source's pages back out of the silver table; returns the table."""
+    store = store or store_for(spark, tables_dir, "withdraw_source")
+    table, ledger = corrections.withdraw_source(store.read(pipeline.SILVER), store.read(pipeline.LEDGER),
+                                                store.read(pipeline.OBJECTS), source_system)
+    table = store.replace(pipeline.SILVER, table)
+    store.replace(pipeline.LEDGER, ledger)
+    return table
+
+
+def silver_add_column(spark, tables_dir, name: str = "segment_name", path: str = "$.classifications[0].segment.name"):
+    """The silver table with a further field of the stored pages as a column."""
+    store = store_for(spark, tables_dir, "silver_add_column")
+    table = corrections.with_event_field(store.read(pipeline.SILVER), store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS),
+                                         name, path)
+    store.schemas[pipeline.SILVER] = table.schema
+    return store.replace(pipeline.SILVER, table)
+
+
+def event_links(spark, tables_dir):
+    """Every event's venues and attractions, saved as a table."""
+    store = store_for(spark, tables_dir, "event_links")
+    return store.replace("event_links", corrections.event_links(store.read(pipeline.LEDGER), store.read(pipeline.OBJECTS)))
+
+
+def store_repair(spark, tables_dir, store: TableStore | None = None):
+    """Restore lost and altered pages from other copies; one row per damaged job.
+
+    Lost pages are appended. Only altered ones make the table be written anew."""
+    store = store or store_for(spark, tables_dir, "store_repair")
+    objects = store.read(pipeline.OBJECTS)
+    repair = corrections.store_repair(store.read(pipeline.LEDGER), objects, read(spark, tables_dir, "arrivals"), NOW)
+    report, restored = store.replace("damaged_jobs", repair.report), store.replace("restored_objects", repair.restored)
+    if report.where("damage = 'altered' AND repaired").isEmpty():
+        store.append(pipeline.OBJECTS, restored, partition_by=LANDED_PARTITIONS)
+    else:
+        kept = objects.join(restored.select("file_path"), "file_path", "left_anti")
+        store.replace(pipeline.OBJECTS, kept.unionByName(restored))
+    store.replace(pipeline.LEDGER, repair.ledger)
+    return report
+
+
+def gold_refresh(spark, tables_dir, store: TableStore | None = None):
+    """Load pending pages, then recount the gold table of events per segment,
+    month and status; returns every group with its number before and after.
+
+    The recount reads three columns of a table that the load has just written,
+    and mends a gold table that an earlier, stopped run left behind."""
+    store = store or store_for(spark, tables_dir, "gold_refresh")
+    before = store.replace("event_counts_before", corrections.event_counts(store.read(pipeline.SILVER)))
+    silver = silver_load(spark, tables_dir, store)
+    gold = store.replace("event_counts", corrections.event_counts(silver))
+    return store.replace("event_count_changes", corrections.changed_counts(before, gold))

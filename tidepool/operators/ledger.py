@@ -173,12 +173,10 @@ def new_registrations(deliveries: DataFrame, ledger: DataFrame, now, ingest_date
 DELIVERY_META = ("content_hash", "bytes_size", "source_system", "endpoint", "file_type", "source_url")
 
 
-def first_deliveries(deliveries: DataFrame, order: tuple[str, ...],
-                     with_content: bool = False) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """The first fingerprinted delivery per content hash by ``order``:
-    metadata, the order columns and, with ``with_content``, the bytes."""
-    cols = [*DELIVERY_META, *order, *(["content"] if with_content else [])]
-    return pick_per_key(deliveries.select(*cols), "content_hash", list(order), last=False)
+    metadata and the order columns."""
+    return pick_per_key(deliveries.select(*DELIVERY_META, *order), "content_hash", list(order), last=False)
 
 
 def registration_rows(first: DataFrame, ledger: DataFrame, now, ingest_date: dt.date) -> DataFrame:

@@ -9,21 +9,22 @@ hash, so a rerun registers each payload under the id it had before.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.identity import content_hash
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import join_sized
+from tidepool.operators.joins import join_sized, sized
 from tidepool.operators.ledger import fingerprinted, first_deliveries, registration_rows, requeue, \
     requeue_endpoint, without_flag
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, PENDING
 from tidepool.sources.fetch import api_url
-from tidepool.sources.objects import content_type_for, new_objects
+from tidepool.sources.objects import OCTET, content_type_for, new_objects
 
-OCTET = "application/octet-stream"
 RETRY_ENDPOINT = "events"
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -146,11 +147,6 @@ class Registration(NamedTuple):
     new_rows: DataFrame     # ledger rows added
     new_objects: DataFrame  # objects to store
     decisions: DataFrame    # triage of repeats
-    firsts: DataFrame       # first delivery per hash, with bytes, cached
-
-    def release(self) -> None:
-        """Drop the cached deliveries once the results are written."""
-        self.firsts.unpersist()
 
 
 def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, now,
@@ -164,27 +160,28 @@ def register_and_land(ledger: DataFrame, objects: DataFrame, pages: DataFrame, n
     ``storable_only`` a file type other than json or csv fails bronze instead
     and nothing is stored.
 
-    The pages are read and hashed once: the first delivery per hash, bytes
-    included, is picked with map-side partial aggregation and cached, and
-    registration, triage and storing all work from it. Call ``release()``
-    on the result after writing it.
+    The pages are read twice. First they are hashed, and the first delivery of
+    each hash is picked and saved without its bytes. The bytes are then taken
+    for new contents only, by the values of ``order``, which must tell pages
+    apart; those of repeats are never moved.
     """
-    firsts = first_deliveries(fingerprinted(pages), order, with_content=True) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = registration_rows(firsts.drop("content"), ledger, now, ingest_date)
+    firsts = sized(first_deliveries(fingerprinted(pages), order))
+    fresh = sized(registration_rows(firsts, ledger, now, ingest_date))
     triage = duplicate_triage(firsts.select("content_hash"), ledger)
     storable = content_type_for("file_type").isNotNull() if storable_only else F.lit(True)
-    bytes_by_hash = firsts.select("content_hash", "content")
-    cand = (fresh.where(storable).join(bytes_by_hash, "content_hash", "inner")
-            .select("file_path", "source_system", "endpoint",
-                    F.coalesce(content_type_for("file_type"), F.lit(OCTET)).alias("content_type"),
-                    "content", F.col("ingestion_id").alias("_order")))
+    wanted = sized(fresh.where(storable).join(firsts.select("content_hash", *order), "content_hash").select(
+        "content_hash", "file_path", "source_system", "endpoint",
+        F.coalesce(content_type_for("file_type"), F.lit(OCTET)).alias("content_type"),
+        F.col("ingestion_id").alias("_order"), *[F.col(c).alias(f"_{c}") for c in order]))
+    held = pages.where(F.col("content").isNotNull()).select("content", *order)
+    cand = (held.join(wanted, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order]))
+            .where(content_hash("content") == F.col("content_hash"))
+            .select("file_path", "source_system", "endpoint", "content_type", "content", "_order"))
     stored = new_objects(cand, objects, now, ("_order",))
     error = F.when(~storable, F.concat(F.lit("unsupported file type: "),
                                        F.coalesce(F.col("file_type"), F.lit("none"))))
     fresh_done = bronze_done(fresh, error, now)
-    return Registration(triage.ledger.unionByName(fresh_done), fresh_done, stored, triage.decisions,
-                        firsts)
+    return Registration(triage.ledger.unionByName(fresh_done), fresh_done, stored, triage.decisions)
 
 
 def fetched_pages(requests: DataFrame, fetched: DataFrame) -> DataFrame:

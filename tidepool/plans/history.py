@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.identity import byte_size, content_hash, last_path_segment
-from tidepool.functions.payload import text_at
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.envelope import EVENT
 from tidepool.operators.joins import sized
 from tidepool.operators.ledger import reset
 from tidepool.plans.audits import event_status_history, is_stuck
-from tidepool.plans.silver import DEFAULT_ENDPOINT, JOB_META, ORDER, classify, exploded_with_reason, good_rows
+from tidepool.plans.silver import DEFAULT_ENDPOINT, JOB_META, ORDER, classify, exploded_with_reason, flattened, good_rows, written_rows
 from tidepool.schemas import COMPLETED, LEDGER, LEDGER_COLUMNS, PENDING, SILVER_COLUMNS, SILVER_KEY
-from tidepool.sources.objects import read_raw
+
+#: The order in which jobs wrote rows: by run, then as within one load.
+WRITES = ("silver_finished_at", *ORDER)
 
 FILE_TYPES = {"application/json": "json", "text/csv": "csv", "application/octet-stream": "parquet"}
 
@@ -70,43 +70,43 @@ def silver_lineage(silver: DataFrame, ledger: DataFrame, objects: DataFrame,
                    endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Per silver row the job, page and array position that last wrote it, or
     nulls if no completed job's page holds the event."""
-    keep = (*JOB_META, "silver_finished_at")
-    jobs = ledger.where((F.col("silver_status") == COMPLETED) & (F.col("endpoint") == endpoint)).select(*keep)
-    rows = good_rows(exploded_with_reason(classify(read_raw(jobs, objects)), keep), keep)
-    last = pick_per_key(rows, SILVER_KEY, ["silver_finished_at", *ORDER],
+    last = pick_per_key(written_rows(writers(ledger, endpoint), flattened(objects)), SILVER_KEY, WRITES,
                         columns=["ingestion_id", "batch_id", "file_path", "pos"])
     return silver.select(SILVER_KEY).join(last, SILVER_KEY, "left")
 
 
-def _rebuild_pages(ledger: DataFrame, objects: DataFrame, endpoint: str) -> DataFrame:
-    """Parsed pages that a rebuild of the silver table reads."""
-    jobs = ledger.where((F.col("bronze_status") == COMPLETED) & (F.col("endpoint") == endpoint)).select(*JOB_META)
-    return classify(read_raw(jobs, objects))
+def writers(ledger: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
+    """The jobs that wrote silver rows, if their page is good."""
+    return ledger.where((F.col("silver_status") == COMPLETED) & (F.col("endpoint") == endpoint)).select(
+        *JOB_META, "silver_finished_at", "source_system")
+
+
+def rebuilding(ledger: DataFrame, endpoint: str) -> DataFrame:
+    """The jobs whose pages a rebuild of the silver table reads."""
+    return ledger.where((F.col("bronze_status") == COMPLETED) & (F.col("endpoint") == endpoint)).select(*JOB_META)
 
 
 def superseded_payloads(ledger: DataFrame, objects: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Good pages none of whose events is the current one, with their size and
     number of events: a rebuild without them gives the same silver table."""
-    pages = (_rebuild_pages(ledger, objects, endpoint).withColumn("size", byte_size("content"))
-             .withColumn("events", F.size("_events")))
-    keep = ("file_path", "created_at", "batch_id", "size", "events")
-    rows = exploded_with_reason(pages, keep).where("reason IS NULL").select(
-        *keep, "pos", text_at(EVENT, "$.id").alias(SILVER_KEY))
-    rows = sized(rows)  # parsed once, read twice
-    winners = pick_per_key(rows.where(F.col(SILVER_KEY).isNotNull()), SILVER_KEY, ORDER, columns=["file_path"])
-    return rows.select("file_path", "size", "events").distinct().join(winners.select("file_path"), "file_path", "left_anti")
+    jobs = sized(rebuilding(ledger, endpoint).where("file_type = 'json'"))
+    pages = sized(flattened(objects).select("file_path", "reason", "pos", SILVER_KEY))  # parsed once, read twice
+    winners = pick_per_key(written_rows(jobs, pages), SILVER_KEY, ORDER, columns=["file_path"])
+    good = pages.where("reason IS NULL").groupBy("file_path").agg(F.count("pos").cast("int").alias("events"))
+    sizes = objects.select("file_path", byte_size("content").alias("size"))
+    return (good.join(jobs.select("file_path"), "file_path", "left_semi").join(winners.select("file_path"), "file_path", "left_anti")
+            .join(sizes, "file_path").select("file_path", "size", "events"))
 
 
 def stale_events(silver: DataFrame, ledger: DataFrame, objects: DataFrame, arrivals: DataFrame, now: dt.datetime,
                  limit: dt.timedelta = dt.timedelta(days=30), endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Events still to come that no good page, stored or delivered, has listed
     within ``limit`` before ``now``, with the time they were last seen."""
-    stored = _rebuild_pages(ledger, objects, endpoint).withColumn("seen", F.col("created_at"))
+    stored = written_rows(rebuilding(ledger, endpoint), flattened(objects)).select(SILVER_KEY, F.col("created_at").alias("seen"))
     delivered = classify(arrivals.where(F.col("endpoint") == endpoint)
                          .select("content", "file_type", F.col("arrived_at").alias("seen")))
-    seen = [good_rows(exploded_with_reason(pages, ("seen",)), ("seen",)).select(SILVER_KEY, "seen")
-            for pages in (stored, delivered)]
-    last = seen[0].unionByName(seen[1]).groupBy(SILVER_KEY).agg(F.max("seen").alias("last_seen"))
+    listed = good_rows(exploded_with_reason(delivered, ("seen",)), ("seen",)).select(SILVER_KEY, "seen")
+    last = stored.unionByName(listed).groupBy(SILVER_KEY).agg(F.max("seen").alias("last_seen"))
     coming = silver.where(F.col("local_date") >= F.lit(now.date())).select(SILVER_KEY, "local_date")
     return coming.join(last, SILVER_KEY, "left").where(
         F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(now - limit).cast("timestamp")))
@@ -118,7 +118,7 @@ def silver_versions(ledger: DataFrame, objects: DataFrame, endpoint: str = DEFAU
     Of rows with the same time only the last was ever current. A version is a
     run of equal rows, so the skew-safe status history finds it when the whole
     row takes the place of the status."""
-    rows = good_rows(exploded_with_reason(_rebuild_pages(ledger, objects, endpoint), JOB_META), JOB_META)
+    rows = written_rows(rebuilding(ledger, endpoint), flattened(objects))
     current = pick_per_key(rows, [SILVER_KEY, "created_at"], ["batch_id", "pos"],
                            columns=["batch_id", "pos", *SILVER_COLUMNS])
     runs = event_status_history(current.withColumn("status_code", F.struct(*SILVER_COLUMNS)))

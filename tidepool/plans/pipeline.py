@@ -55,7 +55,6 @@ def bronze_ingest(store: TableStore, requests: DataFrame, replies: DataFrame, no
                            partition_by=LANDED_PARTITIONS)
     ledger = store.replace(LEDGER, reg.ledger)
     decisions = store.replace("triage_decisions", reg.decisions)
-    reg.release()
     retried_ledger.unpersist()
     return BronzeRun(ledger, objects, decisions)
 

@@ -13,12 +13,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import events_array, json_document, payload_reason, reason_message
+from tidepool.functions.payload import MISSING_BYTES, UNSUPPORTED_TYPE, events_array, json_document, payload_reason, reason_message
 from tidepool.operators.envelope import EVENT, silver_rows
-from tidepool.operators.joins import join_sized
+from tidepool.operators.joins import join_sized, sized
 from tidepool.operators.ledger import pending_silver
 from tidepool.operators.writes import merge_last_wins
 from tidepool.schemas import COMPLETED, FAILED, LEDGER_COLUMNS, SILVER_COLUMNS, SILVER_KEY
@@ -111,19 +111,37 @@ def silver_load(ledger: DataFrame, objects: DataFrame, silver: DataFrame, now,
     return SilverLoad(table, apply_outcomes(ledger, outcomes, now), outcomes, winners, staged)
 
 
+def flattened(objects: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """Stored pages as typed rows with ``file_path``, ``pos`` and ``reason``: one
+    per event of a good page, and one without ``pos`` per page that has no events
+    or a reason why it can't be loaded. ``more`` are columns made of the event.
+
+    Pages are parsed where they are scanned, so that no bytes are shuffled."""
+    more = more or {}
+    pages = objects.select("file_path", "content", F.lit("json").alias("file_type"))
+    exploded = exploded_with_reason(classify(pages), keep=("file_path",))
+    return silver_rows(exploded.withColumns(more), keep=("file_path", "reason", "pos", *more))
+
+
+def written_rows(jobs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of ``flattened`` pages that JSON jobs wrote, with the jobs' columns."""
+    rows = pages.where("reason IS NULL AND pos IS NOT NULL").drop("reason")
+    return rows.join(sized(jobs.where("file_type = 'json'")), "file_path")
+
+
 def silver_rebuild(ledger: DataFrame, objects: DataFrame, endpoint: str = DEFAULT_ENDPOINT):
     """A new silver table from every stored ``endpoint`` payload whose bronze
     stage completed, whatever its silver status. Returns (table, skipped),
     skipped listing the jobs whose payload was bad, with the reason."""
-    jobs = ledger.where((F.col("bronze_status") == COMPLETED) & (F.col("endpoint") == endpoint)) \
-        .select(*JOB_META)
-    payloads = read_raw(jobs, objects)
-    exploded = exploded_with_reason(classify(payloads), keep=JOB_META)
-    rows = good_rows(exploded, keep=JOB_META)
-    empty = rows.select(*SILVER_COLUMNS).limit(0)
-    table, _ = merge_last_wins(empty, rows, SILVER_KEY, ORDER)
-    skipped = exploded.where(F.col("reason").isNotNull()).select("ingestion_id", "batch_id", "reason")
-    return table, skipped
+    jobs = sized(ledger.where((F.col("bronze_status") == COMPLETED) & (F.col("endpoint") == endpoint)).select(*JOB_META))
+    pages = sized(flattened(objects))  # parsed once, read twice
+    rows = written_rows(jobs, pages)
+    table, _ = merge_last_wins(rows.select(*SILVER_COLUMNS).limit(0), rows, SILVER_KEY, ORDER)
+    reasons = pages.groupBy("file_path").agg(F.max("reason").alias("reason"), F.lit(True).alias("stored"))
+    reason = (F.when(F.col("stored").isNull() | (F.col("reason") == MISSING_BYTES), F.lit(MISSING_BYTES))
+              .when(~F.coalesce(F.col("file_type") == "json", F.lit(False)), F.lit(UNSUPPORTED_TYPE)).otherwise(F.col("reason")))
+    skipped = jobs.join(reasons, "file_path", "left").select("ingestion_id", "batch_id", reason.alias("reason"))
+    return table, skipped.where("reason IS NOT NULL")
 
 
 def change_set(silver: DataFrame, winners: DataFrame) -> DataFrame:
