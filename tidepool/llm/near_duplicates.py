@@ -283,28 +283,32 @@ def _members(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _linked(texts: DataFrame) -> DataFrame:
-    """Classes of the texts that have similar ones (``node``, ``component``)."""
+    """Classes of the texts that have similar ones (``node``, ``component``).
+
+    Only texts that share a band with another are read again, once."""
     sketches = save(_sketches(texts).dropDuplicates(["node"]), "near-sketches")
     rows = save(_banded(sketches), "near-bands")
     ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
+    pairs = save(_neighbours(ordered), "near-pairs")
+    shared = save(rows.groupBy("band").count().where("count > 1").select("band"), "near-shared")
+    groups = save(rows.select("band", "node").join(shared, "band", "left_semi"), "near-groups")
+    alike = save(groups.select("node").distinct(), "near-alike")
+    pool = save(texts.join(alike, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = save(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
-        return save(_verified(pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                              .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")), "near-links")
+        return save(_verified(pairs.join(pool.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                              .join(pool.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")), "near-links")
 
-    links = verified(save(_neighbours(ordered), "near-pairs"))
+    links = verified(pairs)
     found = save(components(links), "near-classes")
-    shared = rows.groupBy("band").count().where("count > 1")
-    held = save(rows.join(shared, "band", "left_semi").select("band", "node").join(found, "node", "left")
-                .select("band", "node", F.coalesce("component", "node").alias("component")), "near-groups")
-    several = held.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    rest = save(held.join(several, "band", "left_semi").select("node", "component").distinct(), "near-unsettled")
+    held = save(alike.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "near-held")
+    several = groups.join(held, "node").groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    unsettled = groups.join(save(several.select("band"), "near-several"), "band", "left_semi").select("node").distinct()
+    rest = save(held.join(unsettled, "node", "left_semi"), "near-unsettled")
     if rest.isEmpty():
         return found
-    wanted = save(texts.join(rest, "node").dropDuplicates(["node"]).join(sketches.select("node", "bits"), "node"), "near-texts")
-    more = verified(save(_across(wanted), "near-pairs"))
+    apart = save(pool.join(rest, "node").join(sketches.select("node", "bits"), "node"), "near-texts")
+    more = verified(save(_across(apart), "near-pairs"))
     return save(components(links.unionByName(more)), "near-classes")
 
 
@@ -326,9 +330,15 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     that with the smallest id. Rows with a null id stay; of rows that repeat
     both id and text one stays. Rows that share an id but not their text are
     documents of their own."""
-    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))).where("doc_id IS NOT NULL"), "near-members")
-    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    members = save(_members(docs, _linked(docs.select(_node().alias("node"), "text"))), "near-members")
+    first = members.where("doc_id IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
     dropped = (members.join(first, "component").where("doc_id != first.doc_id OR node != first.node")
-               .select(F.col("doc_id").alias("_dropped_id"), F.col("node").alias("_dropped_node")).distinct())
-    same = (docs["doc_id"] == F.col("_dropped_id")) & (F.unhex(F.md5(F.coalesce(docs["text"], F.lit("")))) == F.col("_dropped_node"))
-    return docs.join(dropped, same, "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+               .select("doc_id", "node", F.lit(False).alias("stays")).distinct())
+    repeated = members.groupBy("doc_id", "node").count().where("count > 1").select("doc_id", "node", F.lit(True).alias("stays"))
+    # narrow and written first, so that the documents needn't be shuffled while it is small
+    marks = save(dropped.unionByName(repeated).groupBy("doc_id", "node").agg(F.min("stays").alias("_stays"))
+                 .withColumnsRenamed({"doc_id": "_marked_id", "node": "_marked_node"}), "near-marks")
+    same = docs["doc_id"].eqNullSafe(F.col("_marked_id")) & (F.unhex(F.md5(F.coalesce(docs["text"], F.lit("")))) == F.col("_marked_node"))
+    marked = docs.join(marks, same, "left")
+    once = marked.where(F.col("_stays")).select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return marked.where(F.col("_stays").isNull()).select(*docs.columns).unionByName(once)
