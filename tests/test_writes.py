@@ -91,3 +91,13 @@ def test_sized_joins_agree_with_and_without_broadcast(spark, how):
         finally:
             spark.conf.set(key, usual)
     assert found[0] == found[1] and len([r for r in found[0] if r[0] == 9]) == 1
+
+
+def test_an_upsert_of_few_rows_does_not_shuffle_the_table(spark, tmp_path):
+    spark.range(1000).selectExpr("cast(id as string) AS id", "id AS n", "'kept' AS note").write.parquet(str(tmp_path / "target"))
+    target = spark.read.parquet(str(tmp_path / "target"))
+    staged = spark.createDataFrame([("5", None, 1), ("new", 7, 1), ("new", 8, 2)], "id string, n long, row_id int")
+    table = writes.write_upsert(target, staged, "id", ("n",), ("row_id",)).table
+    got = {r.id: (r.n, r.note) for r in table.collect()}
+    assert len(got) == 1001 and got["5"] == (None, "kept") and got["new"] == (8, None) and got["6"] == (6, "kept")
+    assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()

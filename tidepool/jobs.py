@@ -203,10 +203,10 @@ def _transition(spark, tables_dir, job, fn) -> DataFrame:
     """Apply a ledger transition, save the changed jobs and the new ledger,
     and return the ledger with its ``changed`` flag."""
     store = store_for(spark, tables_dir, job)
-    after = store.replace(f"{pipeline.LEDGER}_changes", fn(store.read(pipeline.LEDGER)))
-    store.replace("changed_jobs", ledger_ops.changed_jobs(after))
-    store.replace(pipeline.LEDGER, ledger_ops.without_flag(after))
-    return after
+    after = fn(store.read(pipeline.LEDGER))
+    changed = store.replace("changed_jobs", ledger_ops.changed_jobs(after)).select("ingestion_id", F.lit(True).alias("changed"))
+    ledger = store.replace(pipeline.LEDGER, ledger_ops.without_flag(after))
+    return ledger.join(changed, "ingestion_id", "left").select(*LEDGER.fieldNames(), F.coalesce("changed", F.lit(False)).alias("changed"))
 
 
 def start_bronze(spark, tables_dir):

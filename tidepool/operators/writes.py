@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.dedup import pick_per_key
-from tidepool.operators.joins import join_sized
+from tidepool.operators.joins import join_sized, sized
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 MODES = (APPEND, UPSERT, REPLACE)
@@ -64,13 +64,18 @@ def write_upsert(target: DataFrame, staging: DataFrame, key: str, cols: Sequence
                  order: Sequence[str]) -> WriteResult:
     """Upsert: per staged key the last row by ``order`` overwrites the listed
     columns (nulls included); unlisted columns keep the target's value, and
-    new keys get them null."""
+    new keys get them null.
+
+    The staged rows are written first, so that the target is only scanned, and
+    not shuffled, while they are few."""
     good, bad = _split(staging, key)
     last = pick_per_key(good, key, order, last=True, columns=[key, *cols])
     if not [c for c in cols if c != key]:
         return write_append(target, staging, key, cols, order)
-    s = last.select(key, F.lit(True).alias("_staged"), *[F.col(c).alias(f"_s_{c}") for c in cols])
-    joined = target.join(s, key, "full_outer")
+    last = sized(last.select(key, *[c for c in cols if c != key]))
+    known = target.select(key).join(last.select(key), key, "left_semi")
+    new = _aligned(last.join(sized(known), key, "left_anti"), target.schema, key, cols)
+    joined = target.join(last.select(key, F.lit(True).alias("_staged"), *[F.col(c).alias(f"_s_{c}") for c in cols]), key, "left")
     listed = set(cols)
     out = [F.col(key)]
     for f in target.schema.fields:
@@ -81,7 +86,7 @@ def write_upsert(target: DataFrame, staging: DataFrame, key: str, cols: Sequence
                        .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
         else:
             out.append(F.col(f.name))
-    return WriteResult(joined.select(*out).select(*target.columns), bad)
+    return WriteResult(joined.select(*out).select(*target.columns).unionByName(new), bad)
 
 
 def write_replace(target: DataFrame, staging: DataFrame, key: str, cols: Sequence[str],
