@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tidepool.operators.ledger import fingerprinted, new_registrations
-from tidepool.schemas import ARRIVALS
+from tidepool.schemas import ARRIVALS, LANDED
 from tidepool.sources.objects import land_raw
 from tidepool.streaming import jobs as sj
 from tidepool.streaming.alerts import WATCHED, change_alerts
@@ -124,3 +124,11 @@ def test_alerts_compare_each_row_with_the_one_before(spark, tmp_path):
     assert sorted((r.arrival_id, r.pos, r.event_id, r.changed, r.status_code) for r in got.collect()) == [
         (1, 0, "a", ["status_code"], "on"), (2, 0, "a", ["status_code"], "off"), (2, 1, "a", ["status_code"], None),
         (7, 0, "b", ["status_code"], None)]
+
+
+def test_an_empty_endpoint_stays_empty_when_landed(spark, tmp_path):
+    delivered = spark.createDataFrame([(1, "", b"{}")], "arrival_id long, endpoint string, content binary").selectExpr(
+        "arrival_id", "'s' AS source_system", "endpoint", "'json' AS file_type", "'u' AS source_url", "current_timestamp() AS arrived_at", "content")
+    delivered.write.parquet(str(tmp_path / "in"))
+    landed = sj.landing_stream(spark, str(tmp_path / "in"), spark.createDataFrame([], LANDED), str(tmp_path / "out"), NOW, DAY)
+    assert [(r.source_system, r.endpoint, r.zone) for r in landed.collect()] == [("s", "", "raw")]

@@ -52,8 +52,9 @@ def landing_stream(spark: SparkSession, source: str, objects: DataFrame, out: st
         write_epoch(new, root, epoch, LANDED_PARTITIONS)
 
     run_stream(delivery_stream(spark, source, files_per_batch), handle, ckpt, max_batches)
-    return objects.select(*LANDED.fieldNames()).unionByName(
-        read_epochs(spark, root, LANDED).drop("epoch"))
+    # Spark reads an empty partition value back as null
+    landed = read_epochs(spark, root, LANDED).drop("epoch").fillna("", subset=list(LANDED_PARTITIONS))
+    return objects.select(*LANDED.fieldNames()).unionByName(landed)
 
 
 CHANGE_SCHEMA = T.StructType([*SILVER.fields, T.StructField("arrival_id", T.LongType()),
