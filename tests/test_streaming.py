@@ -5,7 +5,9 @@ import datetime as dt
 import json
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tidepool.operators.ledger import fingerprinted, new_registrations
 from tidepool.schemas import ARRIVALS, LANDED
 from tidepool.sources.objects import land_raw
 from tidepool.streaming import jobs as sj
-from tidepool.streaming.alerts import WATCHED, change_alerts
+from tidepool.streaming.alerts import WATCHED, ChangedRows, FirstDelivery, change_alerts
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 DAY = dt.date(2026, 7, 1)
@@ -126,6 +128,27 @@ def test_alerts_compare_each_row_with_the_one_before(spark, tmp_path):
         (7, 0, "b", ["status_code"], None)]
 
 
+def test_one_call_handles_many_contents_and_events():
+    """Made-up rows of 500 events, each with a content of its own that comes again later."""
+    class State(dict):
+        containsKey, getValue, updateValue = dict.__contains__, dict.get, dict.__setitem__
+
+    firsts, changes = FirstDelivery(), ChangedRows()
+    for step in (firsts, changes):
+        step.init(SimpleNamespace(getMapState=lambda *_: State()))
+    rows = lambda start, code: pd.DataFrame([(start + i, f"{code}{i}", 0, f"e{i}", code, None, None, None) for i in range(500)],
+                                            columns=["arrival_id", "content_hash", "pos", "event_id", *WATCHED])
+    changes.handleInitialState((0,), rows(0, "old"), None)
+    batch = [rows(1500, "b"), rows(1000, "a"), rows(500, "b")]
+    new, = firsts.handleInputRows((0,), iter(batch), None)
+    assert sorted(new["arrival_id"]) == list(range(500, 1500))
+    alerts, = changes.handleInputRows((0,), iter([new]), None)
+    assert sorted(zip(alerts["arrival_id"], alerts["status_code"])) == [(500 + i, "b" if i < 500 else "a") for i in range(1000)]
+    assert all(changed == ["status_code"] for changed in alerts["changed"])
+    again, = firsts.handleInputRows((0,), iter(batch), None)
+    assert again.empty
+
+
 def test_an_empty_endpoint_stays_empty_when_landed(spark, tmp_path):
     delivered = spark.createDataFrame([(1, "", b"{}")], "arrival_id long, endpoint string, content binary").selectExpr(
         "arrival_id", "'s' AS source_system", "endpoint", "'json' AS file_type", "'u' AS source_url", "current_timestamp() AS arrived_at", "content")

@@ -5,14 +5,18 @@ so that a page polled again counts once. The second remembers the last row of
 every event and compares the next one with it. Spark saves both with the
 stream's progress, so a stream started again neither loses nor repeats an
 alert, and a micro-batch reads nothing that earlier ones wrote.
+
+Contents and events are handled in groups, since calling Python for each alone
+costs far more than comparing its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -22,6 +26,9 @@ from tidepool.plans.silver import classify, exploded_with_reason
 from tidepool.streaming.epochs import delivery_stream
 
 WATCHED = ("status_code", "local_date", "local_time", "venue_id")
+#: Groups of contents and of events. Saved state is kept by group, so a stream
+#: can't go on with another number.
+GROUPS = 1024
 _WATCHED = ", ".join(f"{c} string" for c in WATCHED)
 _ROWS = f"arrival_id long, pos int, event_id string, {_WATCHED}"
 _ALERTS = f"arrival_id long, pos int, event_id string, changed array<string>, {_WATCHED}"
@@ -33,50 +40,55 @@ class FirstDelivery(StatefulProcessor):
     """The events of each content's first delivery, that with the lowest id."""
 
     def init(self, handle) -> None:
-        self.delivered = handle.getValueState("delivered", "arrival_id long")
+        self.delivered = handle.getMapState("delivered", "content_hash string", "arrival_id long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        seen, first = self.delivered.exists(), None
-        for part in rows:
-            if seen:
-                continue  # the rest is read all the same
-            part = part[part["arrival_id"] == part["arrival_id"].min()]
-            lowest = part["arrival_id"].iloc[0]
-            if first is None or lowest < first["arrival_id"].iloc[0]:
-                first = part
-            elif lowest == first["arrival_id"].iloc[0]:
-                first = pd.concat([first, part])
-        if not seen and first is not None:
-            self.delivered.update((int(first["arrival_id"].iloc[0]),))
-            events = first[first["pos"].notna()].drop_duplicates("pos")  # a delivery may be logged twice
-            yield events.drop(columns="content_hash").astype({"pos": "int32"})
+        first = None
+        for part in rows:  # only first deliveries are held, however often a content comes
+            first = part if first is None else pd.concat([first, part])
+            first = first[first["arrival_id"] == first.groupby("content_hash")["arrival_id"].transform("min")]
+            first = first.drop_duplicates(["content_hash", "pos"])  # a delivery may be logged twice
+        contents = first.drop_duplicates("content_hash")
+        new = [(text, int(i)) for text, i in zip(contents["content_hash"], contents["arrival_id"]) if not self.delivered.containsKey((text,))]
+        for text, i in new:
+            self.delivered.updateValue((text,), (i,))
+        events = first[first["pos"].notna() & first["content_hash"].isin([text for text, _ in new])]
+        yield events[["arrival_id", "pos", "event_id", *WATCHED]].astype({"pos": "int32"})
 
 
 class ChangedRows(StatefulProcessor):
-    """The rows of an event that differ from the row before."""
+    """The rows of events that differ from the event's row before."""
 
     def init(self, handle) -> None:
-        self.last = handle.getValueState("last", _WATCHED)
+        self.last = handle.getMapState("last", "event_id string", _WATCHED)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.last.update(_values(initialState)[0])
+        stored = initialState.drop_duplicates("event_id")
+        for event, values in zip(stored["event_id"], _values(stored)):
+            self.last.updateValue((event,), tuple(values))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(rows)).sort_values(["arrival_id", "pos"])
-        before = tuple(self.last.get()) if self.last.exists() else None
-        alerts = []
-        for at, values in zip(zip(events["arrival_id"], events["pos"]), _values(events)):
-            changed = [c for c, old, new in zip(WATCHED, before or values, values) if old != new]
-            if changed:
-                alerts.append((*at, key[0], changed, *values))
-            before = values
-        self.last.update(before)
-        yield pd.DataFrame(alerts, columns=["arrival_id", "pos", "event_id", "changed", *WATCHED])
-
-
-def _values(rows: pd.DataFrame) -> list[tuple]:
+        events = pd.concat(list(rows)).sort_values(["event_id", "arrival_id", "pos"])
+        ids, values = events["event_id"].to_numpy(), _values(events)
+        borders = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
+        before = np.roll(values, 1, axis=0)
+        for start, end in zip(borders, borders[1:]):
+            last = self.last.getValue((ids[start],))
+            before[start] = values[start] if last is None else tuple(last)
+            self.last.updateValue((ids[start],), tuple(values[end - 1]))
+        differs = before != values
+        alerts = events[differs.any(axis=1)]
+        changed = [[c for c, new in zip(WATCHED, row) if new] for row in differs[differs.any(axis=1)]]
+        yield alerts.assign(changed=pd.Series(changed, alerts.index, object))[["arrival_id", "pos", "event_id", "changed", *WATCHED]]
+
+
+def _values(rows: pd.DataFrame) -> np.ndarray:
     columns = rows[list(WATCHED)].astype(object)
-    return list(columns.where(columns.notna(), None).itertuples(index=False, name=None))
+    return columns.where(columns.notna(), None).to_numpy()
+
+
+def _group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(GROUPS)).cast("int").alias("group")
 
 
 def change_alerts(spark: SparkSession, source: str, silver: DataFrame, out: str,
@@ -90,19 +102,19 @@ def change_alerts(spark: SparkSession, source: str, silver: DataFrame, out: str,
     files must come in that order. An event seen for the first time gives no alert.
 
     Progress, state and alerts are kept in ``out``; started again with it, the
-    stream goes on where it stopped. A micro-batch holds one event's new rows in
+    stream goes on where it stopped. A micro-batch holds one group's new rows in
     memory at a time; ``files_per_batch`` keeps them few."""
     pages = delivery_stream(spark, source, files_per_batch).where("content IS NOT NULL")
     pages = exploded_with_reason(classify(pages.withColumn("content_hash", content_hash("content"))), keep=("arrival_id", "content_hash"))
     watched = [F.col(c).cast("string").alias(c) for c in WATCHED]
     events = silver_rows(pages, keep=("arrival_id", "content_hash", "pos")).select("arrival_id", "content_hash", "pos", "event_id", *watched)
-    before = silver.select("event_id", *watched).groupBy("event_id")
+    before = silver.select(_group("event_id"), "event_id", *watched).groupBy("group")
 
     provider = spark.conf.get(_PROVIDER)
     spark.conf.set(_PROVIDER, _ROCKSDB)  # the store that this kind of state needs
     try:
-        firsts = events.groupBy("content_hash").transformWithStateInPandas(FirstDelivery(), _ROWS, "Append", "None")
-        alerts = firsts.groupBy("event_id").transformWithStateInPandas(ChangedRows(), _ALERTS, "Append", "None", initialState=before)
+        firsts = events.select(_group("content_hash"), "*").groupBy("group").transformWithStateInPandas(FirstDelivery(), _ROWS, "Append", "None")
+        alerts = firsts.select(_group("event_id"), "*").groupBy("group").transformWithStateInPandas(ChangedRows(), _ALERTS, "Append", "None", initialState=before)
         (alerts.writeStream.format("parquet").option("path", f"{out}/alerts").option("checkpointLocation", f"{out}/_checkpoint")
          .outputMode("append").trigger(availableNow=True).start().awaitTermination())
     finally:
