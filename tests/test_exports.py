@@ -44,3 +44,15 @@ def test_documents_are_read_alike_in_blocks_of_any_size(spark, tmp_path, block):
     for r in rows:
         got.setdefault(r.source_system, []).append(json.loads(r.event))
     assert got == {"good": GOOD["_embedded"]["events"], "pretty": GOOD["_embedded"]["events"], "twice": [{"id": "b"}]}
+
+
+def test_a_document_in_parts_is_read_as_one(spark, tmp_path):
+    lines = json.dumps(GOOD, indent=1, ensure_ascii=False).splitlines()
+    for name, end in (("whole", len(lines)), ("cut", -1)):
+        rows = spark.createDataFrame(list(enumerate(lines[:end])), "n int, value string").repartitionByRange(7, "n").sortWithinPartitions("n")
+        rows.select("value").write.text(str(tmp_path / f"source_system={name}"))
+    assert len(list((tmp_path / "source_system=whole").glob("part-*"))) == 7
+    read = read_exports(spark, str(tmp_path))
+    assert {r.source_system: r.reason for r in read.outcomes.collect()} == {"whole": None, "cut": "bad_json"}
+    events = read.events.orderBy("block", "at").select(F.to_json(EVENT)).collect()
+    assert [json.loads(r[0]) for r in events] == GOOD["_embedded"]["events"]

@@ -14,6 +14,7 @@ is valid when its outline and all its elements are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,10 @@ from tidepool.functions.payload import BAD_JSON, NO_EVENTS, NULL_ID, events_arra
 from tidepool.operators.envelope import EVENT
 from tidepool.operators.joins import sized
 
+#: Files that one write left in a folder are named alike but for their number.
+_PART = re.compile(r"/part-(\d+)([^/]*)$")
+#: Places in a document count on from part to part in steps of this size.
+FILE = 1 << 40
 #: The level of arrays whose elements are read one by one.
 LEVEL = 3
 _OPEN, _CLOSE, _QUOTE, _SLASH, _COMMA = b"[{", b"]}", 34, 92, 44
@@ -64,21 +69,27 @@ def _left_open(text: np.ndarray, marks: np.ndarray) -> tuple[int, list[tuple[int
     return max(0, -int(depth.min())), [(int(text[i]), int(i)) for i in left]
 
 
+def _placed(source: str, file: str, start: int) -> tuple[str, str, int]:
+    """The document that a file belongs to, and the place of its block there."""
+    part = _PART.search(file)
+    return (source, f"{file[:part.start()]}/part{part[2]}", int(part[1]) * FILE + start) if part else (source, file, start)
+
+
 def _buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The text of each block in order: (source, path, block), place and bytes.
 
-    Rows are the stretches between commas; every one but a document's first has
-    a comma before it."""
-    key, at = None, 0
+    Rows are the stretches between commas; every one but a file's first has a
+    comma before it."""
+    last, key, at = None, None, 0
     for batch in batches:
         keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
         values = batch.column(3).to_pylist()
         borders = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
         for start, stop in zip(borders, borders[1:]):
-            if keys[start] != key:
-                key, at = keys[start], 0
+            if keys[start] != last:
+                last, key, at = keys[start], _placed(*keys[start]), 0
             text = b",".join(values[start:stop])
-            text = text if at == 0 and key[2] == 0 else b"," + text
+            text = text if at == 0 and last[2] == 0 else b"," + text
             yield key, at, text
             at += len(text)
 
@@ -190,6 +201,8 @@ def _joined(pieces: DataFrame, *key: str) -> DataFrame:
 def read_exports(spark: SparkSession, folder: str) -> Export:
     """The events of all JSON documents in ``folder``, one of any size per file.
 
+    Files ``part-00000...``, ``part-00001...`` that Spark wrote together are one
+    document in parts, cut between any two lines; its ``path`` lacks the number.
     Files lie in subfolders named ``source_system=...``. A document that isn't
     valid, has no array ``_embedded.events`` or an event without an id gives no
     events and a reason in ``outcomes``; the others aren't affected. Events of a
