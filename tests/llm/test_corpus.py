@@ -1,6 +1,7 @@
 """Near duplicates, toxicity, mixing and archives on small tables with odd rows."""
 
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -197,3 +198,13 @@ def test_archives_of_one_member_or_many_inflate_alike():
     one = b"WARC/1.1\r\nContent-Length: 4\r\n\r\nab\r\n\r\n\r\n"
     for data in (gzip.compress(one * 3), gzip.compress(one) * 3):
         assert list(records(inflated(io.BytesIO(data)))) == [one] * 3
+
+
+def test_a_slice_of_texts_is_sketched_in_little_memory():
+    words = np.random.default_rng(1).integers(0, 5000, near_duplicates.SKETCHED // 6)  # made-up texts of 200 words
+    text = pa.array([" ".join(f"w{w:04}" for w in words[i:i + 200]) for i in range(0, len(words), 200)])
+    tracemalloc.start()
+    near_duplicates.signatures(len(text), *near_duplicates.bags(text))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6

@@ -43,6 +43,8 @@ SLACK = 0.25
 APART = int((1 - (SIMILARITY - SLACK)) / 2 * REGISTERS)
 #: Buckets in which tokens are counted, and texts in a part of a token's list.
 BUCKETS, PART = 1 << 18, 20_000
+#: Bytes of text sketched at once; a worker takes up to 30 times as much memory.
+SKETCHED = 2 << 20
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -123,7 +125,7 @@ _PLACES = np.stack([np.random.default_rng(band).permutation(REGISTERS)[:8] for b
 def _sketches(docs: DataFrame) -> DataFrame:
     """Per text with words: ``node`` (its MD5), bands, a one-bit sketch and its length."""
     def run(batches):
-        for batch, text in slices(batches, "text", 8 << 20):
+        for batch, text in slices(batches, "text", SKETCHED):
             values = signatures(len(text), *bags(text))
             full = np.flatnonzero(values.any(1))
             values = values[full]
