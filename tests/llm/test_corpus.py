@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import near_duplicates, toxicity
 from tidepool.llm.mixing import mixed, mixed_copies, targets
+from tidepool.llm.sieve import marked, sifted
 from tidepool.llm.warc import archived, inflated, records
 
 
@@ -128,6 +129,16 @@ def test_a_text_stays_if_only_its_id_is_on_a_copy(spark):
     assert sorted(r.doc_id for r in kept) == [1, 5] and "a text of its own" in {r.text for r in kept}
 
 
+def test_a_sieve_keeps_every_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 3) AS k", "id AS n")
+    keys = rows.where("n % 7 = 3").select("k")
+    got = marked(rows, "k", keys, "found")
+    assert got.columns == ["k", "n", "found"] and got.count() == 50_000
+    assert got.where("n % 7 = 3 AND NOT found").count() == 0
+    assert got.where("n % 7 != 3 AND found").count() < 3000
+    assert sifted(rows, "k", keys.limit(0)).count() == 0
+
+
 def test_toxic_terms_are_learned_and_seen_through_disguise(spark):
     rng, rows = np.random.default_rng(4), []
     for i in range(600):  # invented words; "grumf" and words that begin with "zork" stand for insults

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
+from tidepool.llm.sieve import sifted
 from tidepool.llm.storage import save
 from tidepool.llm.words import coded, mixed, slices
 
@@ -287,15 +288,16 @@ def _members(docs: DataFrame, found: DataFrame) -> DataFrame:
 def _linked(texts: DataFrame) -> DataFrame:
     """Classes of the texts that have similar ones (``node``, ``component``).
 
-    Only texts that share a band with another are read again, once."""
+    Only texts that share a band with another are read again, once; the others,
+    and bands of a single text, are left where they are."""
     sketches = save(_sketches(texts).dropDuplicates(["node"]), "near-sketches")
     rows = save(_banded(sketches), "near-bands")
-    ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
-    pairs = save(_neighbours(ordered), "near-pairs")
     shared = save(rows.groupBy("band").count().where("count > 1").select("band"), "near-shared")
-    groups = save(rows.select("band", "node").join(shared, "band", "left_semi"), "near-groups")
+    groups = save(sifted(rows, "band", shared).join(shared, "band", "left_semi"), "near-groups")
+    ordered = groups.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
+    pairs = save(_neighbours(ordered), "near-pairs")
     alike = save(groups.select("node").distinct(), "near-alike")
-    pool = save(texts.join(alike, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+    pool = save(sifted(texts, "node", alike).join(alike, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return save(_verified(pairs.join(pool.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
