@@ -129,6 +129,19 @@ def test_a_text_stays_if_only_its_id_is_on_a_copy(spark):
     assert sorted(r.doc_id for r in kept) == [1, 5] and "a text of its own" in {r.text for r in kept}
 
 
+def test_documents_without_copies_are_not_moved(spark):
+    docs = spark.range(0, 400, 1, 4).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 60), x -> concat('w', id % 390, 'x', x)), ' ') AS text", "spark_partition_id() AS home")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.without_duplicates(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in kept) == list(range(390))
+    assert sum(r.home == r.now for r in kept) > 300
+
+
 def test_a_sieve_keeps_every_key_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("nullif(id, 3) AS k", "id AS n")
     keys = rows.where("n % 7 = 3").select("k")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
-from tidepool.llm.sieve import sifted
+from tidepool.llm.sieve import marked, sifted
 from tidepool.llm.storage import save
 from tidepool.llm.words import coded, mixed, slices
 
@@ -339,10 +339,13 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     dropped = (members.join(first, "component").where("doc_id != first.doc_id OR node != first.node")
                .select("doc_id", "node", F.lit(False).alias("stays")).distinct())
     repeated = members.groupBy("doc_id", "node").count().where("count > 1").select("doc_id", "node", F.lit(True).alias("stays"))
-    # narrow and written first, so that the documents needn't be shuffled while it is small
     marks = save(dropped.unionByName(repeated).groupBy("doc_id", "node").agg(F.min("stays").alias("_stays"))
-                 .withColumnsRenamed({"doc_id": "_marked_id", "node": "_marked_node"}), "near-marks")
-    same = docs["doc_id"].eqNullSafe(F.col("_marked_id")) & (F.unhex(F.md5(F.coalesce(docs["text"], F.lit("")))) == F.col("_marked_node"))
-    marked = docs.join(marks, same, "left")
-    once = marked.where(F.col("_stays")).select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return marked.where(F.col("_stays").isNull()).select(*docs.columns).unionByName(once)
+                 .withColumnsRenamed({"doc_id": "_marked_id", "node": "_node"}), "near-marks")
+    # only documents that may have a mark are moved
+    rows = marked(docs.withColumn("_node", _node()), "_node", marks, "_likely")
+    likely = rows.where("_likely").alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("m._marked_id")) & (F.col("d._node") == F.col("m._node"))
+    judged = likely.join(marks.alias("m"), same, "left").select("d.*", "_stays")
+    once = judged.where("_stays").dropDuplicates(["doc_id", "text"])
+    return (rows.where("NOT _likely").select(*docs.columns)
+            .unionByName(judged.where("_stays IS NULL").select(*docs.columns)).unionByName(once.select(*docs.columns)))
